@@ -30,7 +30,7 @@ def paid_date(text: Column | str) -> Column:
     ``\\N``, empty or blank text, null and anything that is not a valid date
     give null, which means "not paid".
     """
-    return F.try_to_date(F.trim(_col(text)), "yyyy-MM-dd").alias("paid_date")
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loancast.functions.columns import paid_date
 from loancast.operators import behavior as beh
+from loancast.operators import profiling as profile_reports
 from loancast.operators import listings as lst
 from loancast.operators import profile as prof
 from loancast.operators import repay
 from loancast.operators.encoding import PROFILE_CATEGORIES, label_encode as encode_categories
 from loancast.plans import features as feat
-from loancast.sources.tables import read_table
+from loancast.sources.tables import SCHEMAS, read_raw, read_table
 
 USER_REPAY_COLUMNS = [
     "user_repay_count", "user_repay_nunique", "user_repay_order_id_mean",
@@ -262,3 +264,83 @@ def labelled_loans(spark, data_dir):
 def feature_table(spark, data_dir):
     """All train and test loans with every model feature."""
     return feat.feature_table(feat.LoanTables.read(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _train_test(spark, data_dir):
+    return {"train": read_table(spark, data_dir, "train"), "test": read_table(spark, data_dir, "test")}
+
+
+def amount_by_listing_day(spark, data_dir):
+    """Amount due per loan and repayment day of the training table."""
+    return profile_reports.amount_by_listing_day(read_table(spark, data_dir, "train"))
+
+
+def table_shape(spark, data_dir):
+    """Rows, stored columns and column names of train and test."""
+    return profile_reports.table_shape({t: read_raw(spark, data_dir, t) for t in ("train", "test")})
+
+
+def numeric_summary(spark, data_dir):
+    """Exact summary statistics of the numeric columns of train and test."""
+    return profile_reports.numeric_summary(_train_test(spark, data_dir), exact=True)
+
+
+def approx_numeric_summary(spark, data_dir):
+    """Summary statistics with sketch-based quartiles, for very large tables."""
+    return profile_reports.numeric_summary(_train_test(spark, data_dir), exact=False)
+
+
+def key_cardinality(spark, data_dir):
+    """Exact distinct borrowers and loans of train and test."""
+    return profile_reports.key_cardinality(_train_test(spark, data_dir), exact=True)
+
+
+def approx_key_cardinality(spark, data_dir):
+    """Sketch estimates of distinct borrowers and loans of train and test."""
+    return profile_reports.key_cardinality(_train_test(spark, data_dir), exact=False)
+
+
+def date_ranges(spark, data_dir):
+    """Earliest and latest loan and due dates of train and test."""
+    return profile_reports.date_ranges(_train_test(spark, data_dir))
+
+
+def label_distribution(spark, data_dir):
+    """Training loans per profiling label (-1 unpaid), as counts and shares."""
+    return profile_reports.label_distribution(read_table(spark, data_dir, "train"))
+
+
+def shortfall_labels(spark, data_dir):
+    """Profiling label and paid-amount shortfall of every training loan."""
+    return profile_reports.shortfall_labels(read_table(spark, data_dir, "train"))
+
+
+def shortfall_distribution(spark, data_dir):
+    """Training loans per exact shortfall."""
+    return profile_reports.shortfall_distribution(read_table(spark, data_dir, "train"))
+
+
+def preview_rows(spark, data_dir):
+    """The five rows with the smallest loan id of train and of test."""
+    return profile_reports.preview_rows(_train_test(spark, data_dir))
+
+
+def user_overlap(spark, data_dir):
+    """Borrowers present in both train and test."""
+    t = _train_test(spark, data_dir)
+    return profile_reports.user_overlap(t["train"], t["test"])
+
+
+def data_profile(spark, data_dir):
+    """All profiling reports of train and test as one long table."""
+    t = _train_test(spark, data_dir)
+    return profile_reports.data_profile(t["train"], t["test"])
+
+
+def paid_loans(spark, data_dir):
+    """Training loans whose first instalment was paid, outcome columns kept as text."""
+    train = read_table(spark, data_dir, "train")
+    return train.where(paid_date("repay_date").isNotNull()).select(*[c for c, _ in SCHEMAS["train"]])
