@@ -117,6 +117,42 @@ def slash_names(df: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class SideTables:
+    """The side tables aggregated to one row per key, ready to join to any loans."""
+
+    listing_attrs: DataFrame
+    user_listing_stats: DataFrame
+    profile: DataFrame
+    behavior: DataFrame
+    user_repay: DataFrame
+    listing_repay: DataFrame
+
+    @classmethod
+    def build(cls, tables: LoanTables, behavior_codes: list | None = None) -> "SideTables":
+        if behavior_codes is None:
+            behavior_codes = behavior_types(tables.user_behavior_logs)
+        return cls(
+            listing_attrs=listing_attrs(tables.listing_info),
+            user_listing_stats=user_listing_stats(tables.listing_info),
+            profile=coded_latest_profile(tables.user_info),
+            behavior=behavior_counts(tables.user_behavior_logs, behavior_codes),
+            user_repay=repay_history(tables.user_repay_logs, BY_USER),
+            listing_repay=repay_history(tables.user_repay_logs, BY_LISTING),
+        )
+
+    def attach(self, loans: DataFrame) -> DataFrame:
+        """Left-join every side table to ``loans``, loan-keyed joins first."""
+        by_listing = loans.join(self.listing_attrs, "listing_id", "left").join(self.listing_repay, "listing_id", "left")
+        by_user = (
+            by_listing.join(self.user_listing_stats, "user_id", "left")
+            .join(self.profile, "user_id", "left")
+            .join(self.behavior, "user_id", "left")
+            .join(self.user_repay, "user_id", "left")
+        )
+        return slash_names(with_snapshot_age(by_user))
+
+
 def feature_table(tables: LoanTables, behavior_codes: list | None = None) -> DataFrame:
     """All train and test loans with the full feature set.
 
@@ -126,18 +162,7 @@ def feature_table(tables: LoanTables, behavior_codes: list | None = None) -> Dat
     the snapshot age.
     """
     loans = stacked_loans(labelled_loans(tables.train), tables.test)
-    if behavior_codes is None:
-        behavior_codes = behavior_types(tables.user_behavior_logs)
-    by_listing = with_listing_repay(with_listing_attrs(loans, tables.listing_info), tables.user_repay_logs)
-    by_user = with_user_repay(
-        with_behavior(
-            with_profile(with_user_listing_stats(by_listing, tables.listing_info), tables.user_info),
-            tables.user_behavior_logs,
-            behavior_codes,
-        ),
-        tables.user_repay_logs,
-    )
-    return slash_names(with_snapshot_age(by_user))
+    return SideTables.build(tables, behavior_codes).attach(loans)
 
 
 def feature_names(features: DataFrame) -> list[str]:

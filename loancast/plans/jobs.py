@@ -19,6 +19,7 @@ from loancast.operators import profile as prof
 from loancast.operators import repay
 from loancast.operators.encoding import PROFILE_CATEGORIES, label_encode as encode_categories
 from loancast.plans import features as feat
+from loancast.sources import ingest, workspace
 from loancast.sources.tables import SCHEMAS, read_raw, read_table
 
 USER_REPAY_COLUMNS = [
@@ -344,3 +345,12 @@ def paid_loans(spark, data_dir):
     """Training loans whose first instalment was paid, outcome columns kept as text."""
     train = read_table(spark, data_dir, "train")
     return train.where(paid_date("repay_date").isNotNull()).select(*[c for c, _ in SCHEMAS["train"]])
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def loan_tables_ingest(spark, data_dir, output_dir: str | None = None):
+    """Type the seven loan tables, write them and their quarantined rows; report counts."""
+    out = output_dir or workspace.run_dir(spark, "ingest")
+    return ingest.ingest(spark, data_dir, out)
