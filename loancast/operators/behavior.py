@@ -54,3 +54,17 @@ FROM user_behavior_logs
 WHERE user_id IS NOT NULL
 GROUP BY user_id
 """
+
+
+USER_BEHAVIOR_COUNT_SQL = """
+SELECT user_id, CAST(count(behavior_type) AS BIGINT) AS user_behavior_count
+FROM user_behavior_logs WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+# The pivot statements name the behaviour codes 1 to 3 present in the tables.
+USER_BEHAVIOR_FEATURES_SQL = behavior_counts_sql([1, 2, 3])
+
+USER_BEHAVIOR_PIVOT_SQL = f"""
+SELECT user_id, behavior_type_1, behavior_type_2, behavior_type_3
+FROM ({USER_BEHAVIOR_FEATURES_SQL}) WHERE user_behavior_count > 0
+"""

@@ -63,3 +63,17 @@ FROM (SELECT *, CASE WHEN term = 0 AND principal > 0 THEN 'Infinity'::DOUBLE
 WHERE user_id IS NOT NULL
 GROUP BY user_id
 """
+
+
+def _part_sql(cols: list[str]) -> str:
+    return f"SELECT user_id, {', '.join(cols)} FROM ({USER_LISTING_STATS_SQL})"
+
+
+USER_TERM_STATS_SQL = _part_sql(["user_listing_count", "user_term_mean", "user_term_min", "user_term_max", "user_term_sum"])
+USER_RATE_STATS_SQL = _part_sql(["user_rate_mean", "user_rate_min", "user_rate_max", "user_rate_var"])
+USER_PRINCIPAL_STATS_SQL = _part_sql(
+    ["user_principal_mean", "user_principal_min", "user_principal_max", "user_principal_var", "user_principal_sum"]
+)
+USER_INSTALMENT_STATS_SQL = _part_sql(
+    [f"user_principal_per_term_{s}" for s in ("mean", "min", "max", "var", "sum")]
+)

@@ -49,3 +49,34 @@ def coded_latest_profile(user_info: DataFrame, categories: list[str] = PROFILE_C
         if f.name == "insertdate" or isinstance(f.dataType, NumericType):
             keep.append(f.name)
     return latest.select(*keep, "user_info_count")
+
+
+USER_INFO_COUNT_SQL = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS user_info_count
+FROM user_info WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+
+def _codes_sql(c: str) -> str:
+    return (
+        f"(SELECT {c} AS v, CAST(row_number() OVER (ORDER BY {c}) - 1 AS INT) AS code "
+        f"FROM (SELECT DISTINCT {c} FROM user_info WHERE {c} IS NOT NULL))"
+    )
+
+
+LABEL_ENCODE_SQL = f"""
+SELECT u.user_id, c1.code AS reg_mon, c2.code AS gender, u.age, c3.code AS cell_province,
+       c4.code AS id_province, c5.code AS id_city, u.insertdate
+FROM user_info u
+LEFT JOIN {_codes_sql('reg_mon')} c1 ON u.reg_mon = c1.v
+LEFT JOIN {_codes_sql('gender')} c2 ON u.gender = c2.v
+LEFT JOIN {_codes_sql('cell_province')} c3 ON u.cell_province = c3.v
+LEFT JOIN {_codes_sql('id_province')} c4 ON u.id_province = c4.v
+LEFT JOIN {_codes_sql('id_city')} c5 ON u.id_city = c5.v
+"""
+
+# The latest snapshot's date does not depend on how same-day ties are broken.
+LATEST_INSERTDATE_SQL = """
+SELECT user_id, CASE WHEN count(*) > count(insertdate) THEN NULL ELSE max(insertdate) END AS insertdate
+FROM user_info WHERE user_id IS NOT NULL GROUP BY user_id
+"""

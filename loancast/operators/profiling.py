@@ -240,14 +240,14 @@ SELECT 'test', min(auditing_date), max(auditing_date), min(due_date), max(due_da
 """
 
 AMOUNT_BY_LISTING_DAY_SQL = """
-SELECT listing_id, TRY_CAST(trim(repay_date) AS DATE) AS repay_date, sum(due_amt) AS repay_amt
+SELECT listing_id, TRY_STRPTIME(repay_date, '%Y-%m-%d')::DATE AS repay_date, sum(due_amt) AS repay_amt
 FROM train GROUP BY 1, 2
 """
 
 SHORTFALL_LABELS_SQL = """
 SELECT user_id, listing_id,
-       CAST(coalesce(date_diff('day', TRY_CAST(trim(repay_date) AS DATE), due_date), -1) AS INT) AS label,
-       CASE WHEN TRY_CAST(trim(repay_date) AS DATE) IS NOT NULL
+       CAST(coalesce(date_diff('day', TRY_STRPTIME(repay_date, '%Y-%m-%d')::DATE, due_date), -1) AS INT) AS label,
+       CASE WHEN TRY_STRPTIME(repay_date, '%Y-%m-%d')::DATE IS NOT NULL
             THEN due_amt - TRY_CAST(CASE WHEN trim(repay_amt) IN ('', '\\N') THEN NULL ELSE trim(repay_amt) END AS DOUBLE)
             ELSE 0.0 END AS mm
 FROM train

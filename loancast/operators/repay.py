@@ -168,3 +168,39 @@ FROM user_repay_logs
 WHERE listing_id IS NOT NULL
 GROUP BY listing_id
 """
+
+REPAY_LOG_FLAGS_SQL = """
+SELECT user_id, listing_id, order_id,
+       CAST(CASE WHEN repay_date = DATE '2200-01-01' THEN 1 ELSE 0 END AS INT) AS overdue,
+       CAST(CASE WHEN repay_date <> DATE '2200-01-01' THEN date_diff('day', repay_date, due_date) END AS INT) AS gap_date
+FROM user_repay_logs
+"""
+
+
+def _part_sql(full: str, key: str, cols: list[str]) -> str:
+    return f"SELECT {key}, {', '.join(cols)} FROM ({full})"
+
+
+USER_REPAY_COUNTS_SQL = _part_sql(USER_REPAY_HISTORY_SQL, "user_id", ["user_repay_count", "user_repay_nunique"])
+USER_REPAY_ORDER_SQL = _part_sql(USER_REPAY_HISTORY_SQL, "user_id", ["user_repay_order_id_mean"])
+USER_REPAY_AMOUNTS_SQL = _part_sql(
+    USER_REPAY_HISTORY_SQL, "user_id", ["user_repay_due_amt_mean", "user_repay_due_amt_sum", "user_repay_due_amt_max"]
+)
+USER_OVERDUE_SQL = _part_sql(USER_REPAY_HISTORY_SQL, "user_id", ["user_id_overdue_0", "user_id_overdue_1", "user_id_overdue_rate"])
+USER_REPAY_GAPS_SQL = _part_sql(
+    USER_REPAY_HISTORY_SQL, "user_id",
+    ["user_repay_gap_date_mean", "user_repay_gap_date_sum", "user_repay_gap_date_max", "user_repay_gap_date_var"],
+)
+LISTING_REPAY_COUNTS_SQL = _part_sql(LISTING_REPAY_HISTORY_SQL, "listing_id", ["listing_id_repay_count", "listing_id_repay_nunique"])
+LISTING_REPAY_ORDER_SQL = _part_sql(LISTING_REPAY_HISTORY_SQL, "listing_id", ["listing_id_repay_order_id_mean"])
+LISTING_REPAY_AMOUNTS_SQL = _part_sql(
+    LISTING_REPAY_HISTORY_SQL, "listing_id",
+    ["listing_id_repay_due_amt_mean", "listing_id_repay_due_amt_sum", "listing_id_repay_due_amt_max"],
+)
+LISTING_OVERDUE_SQL = _part_sql(
+    LISTING_REPAY_HISTORY_SQL, "listing_id", ["listing_id_overdue_0", "listing_id_overdue_1", "listing_id_overdue_rate"]
+)
+LISTING_REPAY_GAPS_SQL = _part_sql(
+    LISTING_REPAY_HISTORY_SQL, "listing_id",
+    ["listing_id_repay_gap_date_mean", "listing_id_repay_gap_date_sum", "listing_id_repay_gap_date_max", "listing_id_repay_gap_date_var"],
+)

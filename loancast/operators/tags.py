@@ -125,3 +125,8 @@ SELECT tag, count(*) AS n
 FROM (SELECT unnest(string_split(taglist, '|')) AS tag FROM latest_tags WHERE taglist IS NOT NULL)
 GROUP BY tag HAVING count(*) >= 5
 """
+
+USER_TAG_COUNT_SQL = """
+SELECT user_id, CAST(count(insertdate) AS BIGINT) AS user_insertdate_count
+FROM user_taglist WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loancast.functions.columns import paid_date, repay_label
-from loancast.operators.behavior import behavior_counts, behavior_types
-from loancast.operators.listings import listing_attrs, user_listing_stats
-from loancast.operators.profile import coded_latest_profile
-from loancast.operators.repay import BY_LISTING, BY_USER, repay_history
+from loancast.operators.behavior import USER_BEHAVIOR_FEATURES_SQL, behavior_counts, behavior_types
+from loancast.operators.listings import USER_LISTING_STATS_SQL, listing_attrs, user_listing_stats
+from loancast.operators.profile import LATEST_INSERTDATE_SQL, coded_latest_profile
+from loancast.operators.repay import BY_LISTING, BY_USER, LISTING_REPAY_HISTORY_SQL, USER_REPAY_HISTORY_SQL, repay_history
 from loancast.sources.tables import read_table
 
 LOAN_COLUMNS = ["user_id", "listing_id", "auditing_date", "due_date", "due_amt"]
@@ -168,3 +168,57 @@ def feature_table(tables: LoanTables, behavior_codes: list | None = None) -> Dat
 def feature_names(features: DataFrame) -> list[str]:
     """Model feature columns in ascending code point order, so no run differs."""
     return sorted((c for c in features.columns if c not in NON_FEATURES), key=lambda s: s.encode("utf-8"))
+
+
+# DuckDB statements of the loan-level jobs, over views named like the tables.
+LABELLED_LOANS_SQL = """
+SELECT user_id, listing_id, auditing_date, due_date, due_amt,
+       CAST(coalesce(date_diff('day', TRY_STRPTIME(repay_date, '%Y-%m-%d')::DATE, due_date), -10) AS INT) AS label
+FROM train
+"""
+
+PAID_LOANS_SQL = """
+SELECT user_id, listing_id, auditing_date, due_date, due_amt, repay_date, repay_amt
+FROM train WHERE TRY_STRPTIME(repay_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+STACKED_LOANS_SQL = """
+SELECT 'train' AS split, user_id, listing_id, auditing_date FROM train
+UNION ALL
+SELECT 'test', user_id, listing_id, auditing_date FROM test
+"""
+
+LOAN_LISTING_ATTRS_SQL = f"""
+SELECT l.split, l.user_id, l.listing_id, i.term, i.rate, i.principal
+FROM ({STACKED_LOANS_SQL}) l LEFT JOIN listing_info i ON l.listing_id = i.listing_id
+"""
+
+
+def _with_user_sql(loans_sql: str, side_sql: str, key: str = "user_id") -> str:
+    return f"SELECT l.*, s.* EXCLUDE ({key}) FROM ({loans_sql}) l LEFT JOIN ({side_sql}) s ON l.{key} = s.{key}"
+
+
+def listing_features_sql() -> str:
+    return _with_user_sql(LOAN_LISTING_ATTRS_SQL, USER_LISTING_STATS_SQL)
+
+
+def behavior_features_sql() -> str:
+    loans = "SELECT split, user_id, listing_id FROM (" + STACKED_LOANS_SQL + ")"
+    return _with_user_sql(loans, USER_BEHAVIOR_FEATURES_SQL)
+
+
+def repay_features_sql() -> str:
+    loans = "SELECT split, user_id, listing_id FROM (" + STACKED_LOANS_SQL + ")"
+    return _with_user_sql(_with_user_sql(loans, USER_REPAY_HISTORY_SQL), LISTING_REPAY_HISTORY_SQL, "listing_id")
+
+
+def labelled_repay_history_sql() -> str:
+    loans = f"SELECT user_id, listing_id, label FROM ({LABELLED_LOANS_SQL})"
+    return _with_user_sql(loans, USER_REPAY_HISTORY_SQL)
+
+
+def snapshot_age_days_sql() -> str:
+    return f"""
+SELECT l.split, l.user_id, l.listing_id, CAST(date_diff('day', p.insertdate, l.auditing_date) AS INT) AS auditing_date_insertdate
+FROM ({STACKED_LOANS_SQL}) l LEFT JOIN ({LATEST_INSERTDATE_SQL}) p ON l.user_id = p.user_id
+"""

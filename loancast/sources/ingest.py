@@ -82,3 +82,26 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str, tables: list[str] =
     """Ingest every loan table into ``out_dir``; one row of counts per table."""
     counts = [ingest_table(spark, data_dir, t, out_dir, fmt) for t in tables]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def _ingest_sql(name: str) -> str:
+    cols = dict(SCHEMAS[name])
+    bad = ["user_id IS NULL"]
+    if "listing_id" in cols:
+        bad.append("listing_id IS NULL")
+    if name == "train":
+        bad.append(
+            "(repay_date IS NOT NULL AND trim(repay_date) NOT IN ('', '\\N') AND TRY_STRPTIME(repay_date, '%Y-%m-%d') IS NULL)"
+        )
+        bad.append(
+            "(repay_amt IS NOT NULL AND trim(repay_amt) NOT IN ('', '\\N') AND TRY_CAST(trim(repay_amt) AS DOUBLE) IS NULL)"
+        )
+    cond = " OR ".join(bad)
+    return (
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_in, "
+        f"CAST(count_if(NOT ({cond})) AS BIGINT) AS rows_kept, CAST(count_if({cond}) AS BIGINT) AS rows_quarantined FROM {name}"
+    )
+
+
+# DuckDB statement of the ingest counts over views named like the tables.
+LOAN_TABLES_INGEST_SQL = "\nUNION ALL\n".join(_ingest_sql(t) for t in LOAN_TABLES)
