@@ -19,6 +19,7 @@ from loancast.operators import profile as prof
 from loancast.operators import repay
 from loancast.operators.encoding import PROFILE_CATEGORIES, label_encode as encode_categories
 from loancast.plans import features as feat
+from loancast.plans.forecasting import staged_labelled
 from loancast.sources import ingest, workspace
 from loancast.sources.tables import SCHEMAS, read_raw, read_table
 
@@ -258,8 +259,11 @@ def snapshot_age_days(spark, data_dir):
 
 
 def labelled_loans(spark, data_dir):
-    """Training loans labelled with days paid early (-10 unpaid), outcomes dropped."""
-    return feat.labelled_loans(read_table(spark, data_dir, "train"))
+    """Training loans labelled with days paid early (-10 unpaid), outcomes dropped.
+
+    The labelled train and typed test tables are saved for reuse by later jobs.
+    """
+    return staged_labelled(spark, data_dir)[0]
 
 
 def feature_table(spark, data_dir):
