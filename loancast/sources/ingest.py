@@ -58,24 +58,31 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Type one table, write its kept and quarantined rows, and return its counts."""
+    """Type one table, write its kept and quarantined rows, and return its counts.
+
+    The raw table is scanned once per output; the counts are read back from
+    the written tables (Parquet footers), not by scanning the input again.
+    """
     raw = read_raw(spark, data_dir, name, fmt)
     missing = [c for c, _ in SCHEMAS[name] if c not in raw.columns]
     if missing:
         raise MissingColumnError(f"{name} lacks required columns {missing}")
     flagged = raw.withColumn("_reason", quarantine_reason(raw, name))
-    kept = normalise(flagged.where(F.col("_reason").isNull()).drop("_reason"), name)
-    kept.write.mode("overwrite").parquet(f"{out_dir}/typed/{name}")
-    bad = flagged.where(F.col("_reason").isNotNull())
-    bad.select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
-               F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row")).write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine/{name}"
+    typed_path, bad_path = f"{out_dir}/typed/{name}", f"{out_dir}/quarantine/{name}"
+    normalise(flagged.where(F.col("_reason").isNull()).drop("_reason"), name).write.mode("overwrite").parquet(typed_path)
+    flagged.where(F.col("_reason").isNotNull()).select(
+        F.lit(name).alias("table_name"),
+        F.col("_reason").alias("reason"),
+        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row"),
+    ).write.mode("overwrite").parquet(bad_path)
+    outcome = spark.read.parquet(typed_path).select(F.lit(False).alias("q")).unionByName(
+        spark.read.parquet(bad_path).select(F.lit(True).alias("q"))
     )
-    return flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("_reason").isNull()).alias("rows_kept"),
-        F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"),
-    ).select(F.lit(name).alias("table_name"), *[F.col(c).cast("bigint") for c in ("rows_in", "rows_kept", "rows_quarantined")])
+    return outcome.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows_in"),
+        F.count_if(~F.col("q")).cast("bigint").alias("rows_kept"),
+        F.count_if(F.col("q")).cast("bigint").alias("rows_quarantined"),
+    ).select(F.lit(name).alias("table_name"), "rows_in", "rows_kept", "rows_quarantined")
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str, tables: list[str] = LOAN_TABLES, fmt: str = "parquet") -> DataFrame:

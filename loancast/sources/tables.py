@@ -116,7 +116,10 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     out = []
     for c in df.columns:
         if c in kinds:
-            typed = F.col(c).cast(kinds[c])
+            stored = df.schema[c].dataType.simpleString()
+            # Text (a CSV export) is parsed leniently: bad text becomes null
+            # instead of failing the job under ANSI mode.
+            typed = F.col(c).try_cast(kinds[c]) if stored == "string" and kinds[c] != "string" else F.col(c).cast(kinds[c])
             if kinds[c] == "double":
                 typed = nan_to_null(typed)
             out.append(typed.alias(c))

@@ -190,3 +190,9 @@ def test_shortfall_and_profiling_labels(spark):
     dist = {r.label: (r["count"], r.r) for r in profiling.label_distribution(df).collect()}
     assert sum(c for c, _ in dist.values()) == 3 and abs(sum(r for _, r in dist.values()) - 1) < 1e-12
     assert pd.Series([r.mm for r in profiling.shortfall_distribution(df).collect()]).notna().all()
+
+
+def test_text_tables_are_cast_leniently(spark):
+    df = spark.createDataFrame([("1", "2", "2018-01-01", "x", "5.5", "y")], "user_id string, listing_id string, auditing_date string, term string, rate string, principal string")
+    r = conform(df, "listing_info").collect()[0]
+    assert (r.user_id, r.term, r.rate, r.principal) == (1, None, 5.5, None)
