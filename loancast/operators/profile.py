@@ -41,7 +41,7 @@ def coded_latest_profile(user_info: DataFrame, categories: list[str] = PROFILE_C
     codes = fit_codes(user_info, categories)
     latest = latest_user_info(user_info, with_count=True)
     for c in categories:
-        latest = apply_codes(latest, c, codes[c])
+        latest = apply_codes(latest, c, codes[c], codes.sizes.get(c))
     keep = ["user_id", *categories]
     for f in latest.schema.fields:
         if f.name in keep or f.name == "user_info_count":
