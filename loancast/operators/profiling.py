@@ -7,6 +7,7 @@ mergeable sketches, for tables too large to count exactly.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,32 +36,97 @@ def _long_values(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.inline(pairs))
 
 
-def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of every numeric column.
-
-    Exact quartiles interpolate linearly between ranks (position p*(n-1)).
-    Exact percentiles keep each column's distinct values for the final merge,
-    so for very large tables use ``exact=False``: ``percentile_approx`` keeps a
-    bounded sketch and returns stored values within 1/``accuracy`` of the rank.
-    """
-    longs = _union([_long_values(df, t) for t, df in tables.items()]).where(F.col("x").isNotNull())
-    q = (
-        F.percentile(F.col("x"), F.array(*[F.lit(p) for p in QUANTILES]))
-        if exact
-        else F.percentile_approx(F.col("x"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
-    )
-    out = longs.groupBy("table_name", "column_name").agg(
-        F.count("x").alias("count"),
+def _moments(longs: DataFrame) -> DataFrame:
+    return longs.groupBy("table_name", "column_name").agg(
+        F.count("x").cast("bigint").alias("count"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"),
-        q.alias("_q"),
         F.max("x").alias("max"),
     )
-    return out.select(
-        "table_name", "column_name", F.col("count").cast("bigint"), "mean", "std", "min",
-        *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])],
-        "max",
+
+
+def exact_quartiles(longs: DataFrame, groups: list[tuple[str, str, int]], accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quartiles per (table_name, column_name), without sorting a column in one task.
+
+    For each target the p-quantile lies between the order statistics at ranks
+    ``lo = floor(p(n-1))`` and ``lo + 1``. A sketch (``percentile_approx``,
+    rank error n/``accuracy``) brackets those ranks by two stored values; one
+    pass then counts the rows below the bracket and the rows per distinct value
+    inside it, and a running count over the bracket's distinct values (a few
+    n/``accuracy`` at most) finds the exact order statistics. The bracket is
+    checked: if the sketch ever missed, the job fails instead of returning a
+    wrong value.
+    """
+    spark = longs.sparkSession
+    grp = (F.col("table_name"), F.col("column_name"))
+    brackets = []
+    for i, (t, c, n) in enumerate(groups):
+        delta = min(1.0, 3.0 / accuracy + 2.0 / max(n - 1, 1))
+        for k, p in enumerate(QUANTILES):
+            probes = F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta)))
+            sel = F.when((grp[0] == F.lit(t)) & (grp[1] == F.lit(c)), F.col("x"))
+            brackets.append(((t, c, n, k, p), F.percentile_approx(sel, probes, accuracy).alias(f"b{i}_{k}")))
+    found = longs.agg(*[b for _, b in brackets]).collect()[0]
+    rows = []
+    for (t, c, n, k, p), b in brackets:
+        lo_v, hi_v = found[f"b{groups.index((t, c, n))}_{k}"]
+        pos = p * (n - 1)
+        rows.append((t, c, k, float(pos), int(math.floor(pos)), min(int(math.floor(pos)) + 1, n - 1), float(lo_v), float(hi_v)))
+    targets = spark.createDataFrame(
+        rows, "table_name string, column_name string, k int, pos double, lo long, hi long, L double, U double"
+    )
+    # One row per group and quartile: a few dozen rows, so it is broadcast.
+    joined = longs.join(F.broadcast(targets), ["table_name", "column_name"]).where(F.col("x") <= F.col("U"))
+    counted = joined.groupBy("table_name", "column_name", "k", F.when(F.col("x") >= F.col("L"), F.col("x")).alias("v")).agg(
+        F.count(F.lit(1)).alias("m")
+    )
+    below = counted.where(F.col("v").isNull()).select("table_name", "column_name", "k", F.col("m").alias("below"))
+    inside = counted.where(F.col("v").isNotNull())
+    w = Window.partitionBy("table_name", "column_name", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        inside.join(targets, ["table_name", "column_name", "k"])
+        .join(below, ["table_name", "column_name", "k"], "left")
+        .withColumn("below", F.coalesce(F.col("below"), F.lit(0)))
+        .withColumn("upto", F.col("below") + F.sum("m").over(w))
+    )
+    picked = ranked.groupBy("table_name", "column_name", "k").agg(
+        F.first("pos").alias("pos"),
+        F.first("lo").alias("lo"),
+        F.first("below").alias("below"),
+        F.max("upto").alias("upto"),
+        F.min(F.when(F.col("upto") >= F.col("lo") + 1, F.col("v"))).alias("x_lo"),
+        F.min(F.when(F.col("upto") >= F.col("hi") + 1, F.col("v"))).alias("x_hi"),
+    )
+    ok = (F.col("below") <= F.col("lo")) & F.col("x_lo").isNotNull() & F.col("x_hi").isNotNull()
+    q = F.when(ok, F.col("x_lo") + (F.col("pos") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).otherwise(
+        F.raise_error(F.lit("quantile bracket missed its rank"))
+    )
+    return picked.groupBy("table_name", "column_name").agg(
+        *[F.max(F.when(F.col("k") == i, q)).cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])]
+    )
+
+
+def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max of every numeric column.
+
+    Exact quartiles interpolate linearly between ranks (position p*(n-1)) and
+    are found by ``exact_quartiles``, which never gathers a column into one
+    task. With ``exact=False`` the quartiles are ``percentile_approx`` values:
+    stored values within n/``accuracy`` of the rank, from one bounded sketch.
+    """
+    longs = _union([_long_values(df, t) for t, df in tables.items()]).where(F.col("x").isNotNull())
+    moments = _moments(longs)
+    if exact:
+        groups = [(r.table_name, r.column_name, r["count"]) for r in moments.select("table_name", "column_name", "count").collect()]
+        quart = exact_quartiles(longs, groups, accuracy)
+    else:
+        qs = F.percentile_approx(F.col("x"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
+        quart = longs.groupBy("table_name", "column_name").agg(qs.alias("_q")).select(
+            "table_name", "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])]
+        )
+    return moments.join(quart, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
 

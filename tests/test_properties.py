@@ -75,3 +75,17 @@ def test_listing_join_keeps_rows_when_listing_ids_are_unique(spark, ids, extra):
     listings = spark.createDataFrame([(1, i, dt.date(2018, 1, 1), 3, 5.0, 30.0) for i in ids[: len(ids) // 2 + 1]],
                                      "user_id bigint, listing_id bigint, auditing_date date, term int, rate double, principal double")
     assert feat.with_listing_attrs(loans, listings).count() == loans.count()
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(-50, 50), min_size=1, max_size=200), hot=st.integers(0, 150))
+def test_exact_quartiles_match_linear_interpolation(spark, values, hot):
+    import numpy as np
+
+    from loancast.operators import profiling
+
+    data = values + [7] * hot  # a value repeated many times, as a skewed column has
+    df = spark.createDataFrame([(1, 1, float(v)) for v in data], "user_id bigint, listing_id bigint, due_amt double")
+    r = profiling.numeric_summary({"t": df}, accuracy=50).where("column_name = 'due_amt'").collect()[0]
+    expected = np.percentile(np.array(data, dtype=float), [25, 50, 75])
+    assert [r.q25, r.q50, r.q75] == [float(e) for e in expected] or np.allclose([r.q25, r.q50, r.q75], expected, rtol=1e-12)
