@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loancast.functions.columns import PROFILE_UNPAID_LABEL, paid_date, parse_amount, repay_label
+from loancast.sources import workspace
 
 QUANTILES = [0.25, 0.5, 0.75]
 
@@ -36,67 +37,78 @@ def _long_values(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.inline(pairs))
 
 
-def _moments(longs: DataFrame) -> DataFrame:
-    return longs.groupBy("table_name", "column_name").agg(
+def _moments(longs: DataFrame, sketch_k: int | None = None) -> DataFrame:
+    aggs = [
         F.count("x").cast("bigint").alias("count"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"),
         F.max("x").alias("max"),
-    )
+    ]
+    if sketch_k:
+        aggs.append(F.kll_sketch_agg_double(F.col("x"), sketch_k).alias("sketch"))
+    return longs.groupBy("table_name", "column_name").agg(*aggs)
+
 
+# KLL sketch size for bracketing ranks, and the bracket half-width it allows:
+# normalised rank error of a KLL sketch is about 1.7/k; three times that keeps
+# a miss out of reach, and a miss fails the job rather than giving a wrong value.
+SKETCH_K = 4096
+SKETCH_MARGIN = 3 * 1.7 / SKETCH_K
 
-def exact_quartiles(longs: DataFrame, groups: list[tuple[str, str, int]], accuracy: int = 10000) -> DataFrame:
+
+def exact_quartiles(longs: DataFrame, sketches: DataFrame, margin: float = SKETCH_MARGIN) -> DataFrame:
     """Exact interpolated quartiles per (table_name, column_name), without sorting a column in one task.
 
-    For each target the p-quantile lies between the order statistics at ranks
-    ``lo = floor(p(n-1))`` and ``lo + 1``. A sketch (``percentile_approx``,
-    rank error n/``accuracy``) brackets those ranks by two stored values; one
-    pass then counts the rows below the bracket and the rows per distinct value
-    inside it, and a running count over the bracket's distinct values (a few
-    n/``accuracy`` at most) finds the exact order statistics. The bracket is
-    checked: if the sketch ever missed, the job fails instead of returning a
-    wrong value.
+    The p-quantile lies between the order statistics at ranks
+    ``lo = floor(p(n-1))`` and ``lo + 1``. ``sketches`` holds one mergeable KLL
+    sketch per column (built in the same pass as the other statistics); it
+    brackets those ranks by two values. One more pass counts the rows below
+    each bracket and the rows per distinct value inside it, and a running count
+    over the bracket's distinct values (a small fraction of the column) finds
+    the exact order statistics. A missed bracket fails the job.
     """
     spark = longs.sparkSession
-    grp = (F.col("table_name"), F.col("column_name"))
-    brackets = []
+    groups = [(r.table_name, r.column_name, r["count"]) for r in sketches.select("table_name", "column_name", "count").collect()]
+    probes = []
     for i, (t, c, n) in enumerate(groups):
-        delta = min(1.0, 3.0 / accuracy + 2.0 / max(n - 1, 1))
-        for k, p in enumerate(QUANTILES):
-            probes = F.array(F.lit(max(0.0, p - delta)), F.lit(min(1.0, p + delta)))
-            sel = F.when((grp[0] == F.lit(t)) & (grp[1] == F.lit(c)), F.col("x"))
-            brackets.append(((t, c, n, k, p), F.percentile_approx(sel, probes, accuracy).alias(f"b{i}_{k}")))
-    found = longs.agg(*[b for _, b in brackets]).collect()[0]
+        delta = min(1.0, margin + 2.0 / max(n - 1, 1))
+        ranks = []
+        for p in QUANTILES:
+            ranks += [max(0.0, p - delta), min(1.0, p + delta)]
+        mine = (F.col("table_name") == F.lit(t)) & (F.col("column_name") == F.lit(c))
+        probes.append(F.when(mine, F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(r) for r in ranks]))))
+    found = {
+        (r.table_name, r.column_name): r.b
+        for r in sketches.select("table_name", "column_name", F.coalesce(*probes).alias("b")).collect()
+    }
     rows = []
-    for (t, c, n, k, p), b in brackets:
-        lo_v, hi_v = found[f"b{groups.index((t, c, n))}_{k}"]
-        pos = p * (n - 1)
-        rows.append((t, c, k, float(pos), int(math.floor(pos)), min(int(math.floor(pos)) + 1, n - 1), float(lo_v), float(hi_v)))
+    for t, c, n in groups:
+        b = found[(t, c)]
+        for k, p in enumerate(QUANTILES):
+            pos = p * (n - 1)
+            lo = int(math.floor(pos))
+            rows.append((t, c, k, float(pos), lo, min(lo + 1, n - 1), float(b[2 * k]), float(b[2 * k + 1])))
     targets = spark.createDataFrame(
         rows, "table_name string, column_name string, k int, pos double, lo long, hi long, L double, U double"
     )
-    # One row per group and quartile: a few dozen rows, so it is broadcast.
+    # One row per column and quartile: a few dozen rows, so it is broadcast.
     joined = longs.join(F.broadcast(targets), ["table_name", "column_name"]).where(F.col("x") <= F.col("U"))
-    counted = joined.groupBy("table_name", "column_name", "k", F.when(F.col("x") >= F.col("L"), F.col("x")).alias("v")).agg(
+    # Rows below the bracket share the null value, which sorts first, so one
+    # running count over the bracket's distinct values starts from them.
+    target = ["table_name", "column_name", "k", "pos", "lo", "hi"]
+    counted = joined.groupBy(*target, F.when(F.col("x") >= F.col("L"), F.col("x")).alias("v")).agg(
         F.count(F.lit(1)).alias("m")
     )
-    below = counted.where(F.col("v").isNull()).select("table_name", "column_name", "k", F.col("m").alias("below"))
-    inside = counted.where(F.col("v").isNotNull())
-    w = Window.partitionBy("table_name", "column_name", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.join(targets, ["table_name", "column_name", "k"])
-        .join(below, ["table_name", "column_name", "k"], "left")
-        .withColumn("below", F.coalesce(F.col("below"), F.lit(0)))
-        .withColumn("upto", F.col("below") + F.sum("m").over(w))
+    w = Window.partitionBy("table_name", "column_name", "k").orderBy(F.asc_nulls_first("v")).rowsBetween(
+        Window.unboundedPreceding, 0
     )
-    picked = ranked.groupBy("table_name", "column_name", "k").agg(
-        F.first("pos").alias("pos"),
-        F.first("lo").alias("lo"),
-        F.first("below").alias("below"),
-        F.max("upto").alias("upto"),
-        F.min(F.when(F.col("upto") >= F.col("lo") + 1, F.col("v"))).alias("x_lo"),
-        F.min(F.when(F.col("upto") >= F.col("hi") + 1, F.col("v"))).alias("x_hi"),
+    ranked = counted.withColumn("upto", F.sum("m").over(w))
+    inside = F.col("v").isNotNull()
+    picked = ranked.groupBy(*target).agg(
+        F.coalesce(F.sum(F.when(~inside, F.col("m"))), F.lit(0)).alias("below"),
+        F.min(F.when(inside & (F.col("upto") >= F.col("lo") + 1), F.col("v"))).alias("x_lo"),
+        F.min(F.when(inside & (F.col("upto") >= F.col("hi") + 1), F.col("v"))).alias("x_hi"),
     )
     ok = (F.col("below") <= F.col("lo")) & F.col("x_lo").isNotNull() & F.col("x_hi").isNotNull()
     q = F.when(ok, F.col("x_lo") + (F.col("pos") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).otherwise(
@@ -111,16 +123,20 @@ def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy:
     """Count, mean, sample std, min, quartiles and max of every numeric column.
 
     Exact quartiles interpolate linearly between ranks (position p*(n-1)) and
-    are found by ``exact_quartiles``, which never gathers a column into one
-    task. With ``exact=False`` the quartiles are ``percentile_approx`` values:
-    stored values within n/``accuracy`` of the rank, from one bounded sketch.
+    come from ``exact_quartiles``, which never gathers a column into one task.
+    With ``exact=False`` the quartiles are ``percentile_approx`` values: stored
+    values within n/``accuracy`` of the rank, from one bounded sketch.
     """
     longs = _union([_long_values(df, t) for t, df in tables.items()]).where(F.col("x").isNotNull())
-    moments = _moments(longs)
     if exact:
-        groups = [(r.table_name, r.column_name, r["count"]) for r in moments.select("table_name", "column_name", "count").collect()]
-        quart = exact_quartiles(longs, groups, accuracy)
+        # One row per column: materialised once, then read for the sizes, the
+        # brackets and the final statistics.
+        workspace.checkpoint_root(longs.sparkSession)
+        moments = _moments(longs, SKETCH_K).checkpoint(eager=True)
+        quart = exact_quartiles(longs, moments)
+        moments = moments.drop("sketch")
     else:
+        moments = _moments(longs)
         qs = F.percentile_approx(F.col("x"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
         quart = longs.groupBy("table_name", "column_name").agg(qs.alias("_q")).select(
             "table_name", "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])]

@@ -86,6 +86,19 @@ def test_exact_quartiles_match_linear_interpolation(spark, values, hot):
 
     data = values + [7] * hot  # a value repeated many times, as a skewed column has
     df = spark.createDataFrame([(1, 1, float(v)) for v in data], "user_id bigint, listing_id bigint, due_amt double")
-    r = profiling.numeric_summary({"t": df}, accuracy=50).where("column_name = 'due_amt'").collect()[0]
+    r = profiling.numeric_summary({"t": df}).where("column_name = 'due_amt'").collect()[0]
     expected = np.percentile(np.array(data, dtype=float), [25, 50, 75])
     assert [r.q25, r.q50, r.q75] == [float(e) for e in expected] or np.allclose([r.q25, r.q50, r.q75], expected, rtol=1e-12)
+
+
+def test_exact_quartiles_with_narrow_brackets(spark):
+    import numpy as np
+
+    from loancast.operators import profiling
+
+    data = [float((i * 7919) % 1000) for i in range(20000)] + [3.0] * 5000
+    df = spark.createDataFrame([(1, 1, v) for v in data], "user_id bigint, listing_id bigint, due_amt double")
+    longs = profiling._long_values(df, "t").where("column_name = 'due_amt'")
+    sketches = profiling._moments(longs, 64).checkpoint(eager=True)
+    r = profiling.exact_quartiles(longs, sketches, margin=0.05).collect()[0]
+    assert np.allclose([r.q25, r.q50, r.q75], np.percentile(np.array(data), [25, 50, 75]), rtol=0, atol=0)
