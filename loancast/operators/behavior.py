@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loancast.operators.grouped import count_columns, distinct_values
+from loancast.operators.grouped import distinct_values
+from loancast.sources.workspace import checkpoint_root
 
 TYPE_PREFIX = "behavior_type_"
 
@@ -20,20 +21,54 @@ def behavior_types(logs: DataFrame, limit: int = 1000) -> list:
     return distinct_values(logs, "behavior_type", limit)
 
 
-def behavior_counts(logs: DataFrame, types: list | None = None, with_pivot: bool = True, with_total: bool = True) -> DataFrame:
-    """One row per borrower: ``user_behavior_count`` and ``behavior_type_<v>``.
+def type_counts(logs: DataFrame) -> DataFrame:
+    """Actions per (borrower, behaviour type), null type included: one scan of the log.
 
-    The total counts rows with a known type (0 when all are null). A type cell
-    is null, not 0, when the borrower never did that action.
+    Partial aggregation runs before the shuffle, so a borrower with a large
+    share of the log adds one row per type and task, not its rows.
     """
+    return (
+        logs.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "behavior_type")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def pivot_type_counts(counts: DataFrame, types: list, with_pivot: bool = True, with_total: bool = True) -> DataFrame:
+    """``user_behavior_count`` and ``behavior_type_<v>`` per borrower from per-type counts."""
     aggs = []
     if with_total:
-        aggs.append(F.count("behavior_type").alias("user_behavior_count"))
+        aggs.append(
+            F.coalesce(F.sum(F.when(F.col("behavior_type").isNotNull(), F.col("n"))), F.lit(0))
+            .cast("bigint")
+            .alias("user_behavior_count")
+        )
     if with_pivot:
-        if types is None:
-            types = behavior_types(logs)
-        aggs += count_columns(F.col("behavior_type"), types, TYPE_PREFIX, zero_if_none=False)
-    return logs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*aggs)
+        aggs += [
+            F.sum(F.when(F.col("behavior_type") == F.lit(v), F.col("n"))).cast("bigint").alias(f"{TYPE_PREFIX}{v}")
+            for v in types
+        ]
+    return counts.groupBy("user_id").agg(*aggs)
+
+
+def behavior_counts(logs: DataFrame, types: list | None = None, with_pivot: bool = True, with_total: bool = True) -> DataFrame:
+    """One row per borrower: ``user_behavior_count`` and ``behavior_type_<v>``.
+
+    The total counts rows with a known type (0 when all are null). A type cell
+    is null, not 0, when the borrower never did that action. When the type
+    codes are not given, the per-type counts are materialised once and both
+    the codes and the pivot are read from them, so the log is scanned once.
+    """
+    if not with_pivot:
+        return logs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+            F.count("behavior_type").alias("user_behavior_count")
+        )
+    counts = type_counts(logs)
+    if types is None:
+        checkpoint_root(logs.sparkSession)
+        counts = counts.checkpoint(eager=True)
+        types = behavior_types(counts)
+    return pivot_type_counts(counts, types, with_pivot, with_total)
 
 
 def behavior_pivot(logs: DataFrame, types: list | None = None) -> DataFrame:

@@ -39,23 +39,6 @@ def numeric_stats(value: Column, prefix: str, stats: list[str], sum_type: str |
     return out
 
 
-def count_columns(value: Column, values: list, prefix: str, zero_if_none: bool) -> list[Column]:
-    """One count per listed value: rows of the group where ``value`` equals it.
-
-    With ``zero_if_none`` a group without the value gets 0, otherwise null. This
-    is a pivot written as conditional counts, so the value list is fixed before
-    the plan runs and no extra pass or null column appears.
-    """
-    out = []
-    for v in values:
-        if zero_if_none:
-            cell = F.count_if(value == F.lit(v))
-        else:
-            cell = F.sum(F.when(value == F.lit(v), F.lit(1).cast("bigint")))
-        out.append(cell.alias(f"{prefix}{v}"))
-    return out
-
-
 def distinct_values(df: DataFrame, column: str, limit: int = 1000) -> list:
     """Sorted distinct non-null values of a low-cardinality column.
 

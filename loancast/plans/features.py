@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loancast.functions.columns import paid_date, repay_label
-from loancast.operators.behavior import USER_BEHAVIOR_FEATURES_SQL, behavior_counts, behavior_types
+from loancast.operators.behavior import USER_BEHAVIOR_FEATURES_SQL, behavior_counts
 from loancast.operators.listings import USER_LISTING_STATS_SQL, listing_attrs, user_listing_stats
 from loancast.operators.profile import LATEST_INSERTDATE_SQL, coded_latest_profile
 from loancast.operators.repay import BY_LISTING, BY_USER, LISTING_REPAY_HISTORY_SQL, USER_REPAY_HISTORY_SQL, repay_history
@@ -130,8 +130,6 @@ class SideTables:
 
     @classmethod
     def build(cls, tables: LoanTables, behavior_codes: list | None = None) -> "SideTables":
-        if behavior_codes is None:
-            behavior_codes = behavior_types(tables.user_behavior_logs)
         return cls(
             listing_attrs=listing_attrs(tables.listing_info),
             user_listing_stats=user_listing_stats(tables.listing_info),

@@ -206,11 +206,9 @@ def user_behavior_pivot(spark, data_dir):
 def behavior_features(spark, data_dir):
     """Behaviour counts in total and per type on every loan."""
     logs = read_table(spark, data_dir, "user_behavior_logs")
-    types = beh.behavior_types(logs)
     loans = _loans(spark, data_dir).select("split", "user_id", "listing_id")
-    return feat.with_behavior(loans, logs, types).select(
-        "split", "user_id", "listing_id", "user_behavior_count", *[f"{beh.TYPE_PREFIX}{v}" for v in types]
-    )
+    out = feat.with_behavior(loans, logs)
+    return out.select("split", "user_id", "listing_id", "user_behavior_count", *[c for c in out.columns if c.startswith(beh.TYPE_PREFIX)])
 
 
 # ---------------------------------------------------------------- profiles

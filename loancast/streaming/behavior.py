@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loancast.operators.behavior import TYPE_PREFIX
+from loancast.operators.behavior import TYPE_PREFIX, pivot_type_counts, type_counts
 from loancast.streaming.repay import stream_root
 from loancast.streaming.state import VersionedTable, run_until_caught_up, stream_table, touched, upsert
 
@@ -19,15 +19,11 @@ KEYS = ["user_id", "behavior_type"]
 
 
 def type_partials(logs: DataFrame) -> DataFrame:
-    return logs.where(F.col("user_id").isNotNull()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+    return type_counts(logs)
 
 
 def features_from_types(state: DataFrame, types: list) -> DataFrame:
-    cells = [F.sum(F.when(F.col("behavior_type") == F.lit(v), F.col("n"))).cast("bigint").alias(f"{TYPE_PREFIX}{v}") for v in types]
-    return state.groupBy("user_id").agg(
-        F.coalesce(F.sum(F.when(F.col("behavior_type").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("user_behavior_count"),
-        *cells,
-    )
+    return pivot_type_counts(state, types)
 
 
 class BehaviorStream:
