@@ -133,7 +133,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     """Read one table as stored (Parquet, or CSV with a header, every field as text)."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
     return spark.read.parquet(path)
 
 
