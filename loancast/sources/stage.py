@@ -7,14 +7,16 @@ a lost executor costs one re-read rather than the whole upstream plan.
 
 A stage is valid only if its write committed (Spark's ``_SUCCESS`` marker) and
 its name carries a fingerprint of the input files (path, size, modification
-time) and of the options that shaped it. Changed inputs therefore get a new
-stage instead of silently reusing an old one.
+time), of the options that shaped it and of the library code. Changed inputs
+or code therefore get a new stage instead of silently reusing an old one.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +39,21 @@ def file_entries(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this library's source: a stage written by other code is never reused."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode("utf-8"))
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
 def fingerprint(spark: SparkSession, inputs: list[str], options: dict | None = None) -> str:
+    """Key of a stage: its input files, its options and the code that builds it."""
     entries = [file_entries(spark, p) for p in inputs]
-    blob = json.dumps([entries, options or {}], sort_keys=True, default=str)
+    blob = json.dumps([entries, options or {}, code_digest()], sort_keys=True, default=str)
     return hashlib.sha256(blob.encode("utf-8")).hexdigest()[:16]
 
 

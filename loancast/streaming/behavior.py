@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loancast.operators.behavior import TYPE_PREFIX, pivot_type_counts, type_counts
 from loancast.streaming.repay import stream_root
-from loancast.streaming.state import VersionedTable, run_until_caught_up, stream_table, touched, upsert
+from loancast.streaming.state import BucketedTable, run_until_caught_up, stream_table, touched
 
 KEYS = ["user_id", "behavior_type"]
 
@@ -30,33 +30,39 @@ class BehaviorStream:
     def __init__(self, spark: SparkSession, source: str, root: str):
         self.spark = spark
         self.source = source
-        self.state = VersionedTable(spark, f"{root}/type_state")
-        self.features = VersionedTable(spark, f"{root}/user_features")
+        self.state = BucketedTable(spark, f"{root}/type_state", KEYS, ["user_id"])
+        self.features = BucketedTable(spark, f"{root}/user_features", ["user_id"])
         self.checkpoint = f"{root}/checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.features.has(batch_id):
             return
-        prev = self.state.latest_before(batch_id)
-        old = self.state.read(prev) if prev is not None else None
-        fresh = type_partials(batch)
+        fresh = type_partials(batch).persist()
+        try:
+            self._apply(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def _apply(self, fresh: DataFrame, batch_id: int) -> None:
         if not self.state.has(batch_id):
+            prev = self.state.latest_before(batch_id)
+            old = self.state.read(prev, self.state.touched_buckets(fresh, prev)) if prev is not None else None
             before = touched(old, fresh, KEYS)
             both = fresh if before is None else before.unionByName(fresh)
             merged = both.groupBy(*KEYS).agg(F.sum("n").cast("bigint").alias("n"))
-            self.state.write(upsert(old, merged, KEYS), batch_id)
-        state = self.state.read(batch_id)
-        types = sorted(r[0] for r in state.select("behavior_type").where(F.col("behavior_type").isNotNull()).distinct().collect())
+            seen = set(self.state.manifest(prev)["meta"].get("types", []))
+            seen |= {r[0] for r in fresh.select("behavior_type").where(F.col("behavior_type").isNotNull()).distinct().collect()}
+            self.state.commit(batch_id, merged, prev, {"types": sorted(seen)})
+        types = self.state.manifest(batch_id)["meta"]["types"]
         pv = self.features.latest_before(batch_id)
-        old_f = self.features.read(pv) if pv is not None else None
-        if old_f is not None and [c for c in old_f.columns if c.startswith(TYPE_PREFIX)] != [f"{TYPE_PREFIX}{v}" for v in types]:
-            old_f = None  # a new type appeared: rebuild every borrower's row
-        if old_f is None:
-            self.features.write(features_from_types(state, types), batch_id)
+        if pv is None or self.features.manifest(pv)["meta"].get("types") != types:
+            # First batch, or a new behaviour type: every borrower's row gets the new column.
+            self.features.commit(batch_id, features_from_types(self.state.read(batch_id), types), None, {"types": types})
             return
         users = fresh.select("user_id").distinct()
+        state = self.state.read(batch_id, self.state.touched_buckets(users, batch_id))
         changed = features_from_types(touched(state, users, ["user_id"]), types)
-        self.features.write(upsert(old_f, changed, ["user_id"]), batch_id)
+        self.features.commit(batch_id, changed, pv, {"types": types})
 
     def run(self) -> None:
         logs = stream_table(self.spark, self.source, "user_behavior_logs")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loancast.sources.tables import POSITION
 from loancast.streaming.repay import stream_root
-from loancast.streaming.state import VersionedTable, run_until_caught_up, stream_table, touched, upsert
+from loancast.streaming.state import BucketedTable, run_until_caught_up, stream_table, touched
 
 PROFILE_COLUMNS = ["reg_mon", "gender", "age", "cell_province", "id_province", "id_city", "insertdate"]
 
@@ -54,18 +54,18 @@ class ProfileUpsertStream:
     def __init__(self, spark: SparkSession, source: str, root: str):
         self.spark = spark
         self.source = source
-        self.table = VersionedTable(spark, f"{root}/latest_profile")
+        self.table = BucketedTable(spark, f"{root}/latest_profile", ["user_id"])
         self.checkpoint = f"{root}/checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             return
         prev = self.table.latest_before(batch_id)
-        old = self.table.read(prev) if prev is not None else None
         fresh = batch_latest(batch, batch_id)
+        old = self.table.read(prev, self.table.touched_buckets(fresh, prev)) if prev is not None else None
         before = touched(old, fresh, ["user_id"])
         merged = merge_latest(fresh if before is None else before.unionByName(fresh))
-        self.table.write(upsert(old, merged, ["user_id"]), batch_id)
+        self.table.commit(batch_id, merged, prev)
 
     def run(self) -> None:
         rows = stream_table(self.spark, self.source, "user_info", positions=True)

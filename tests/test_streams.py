@@ -75,3 +75,17 @@ def test_stream_and_batch_profile_agree(spark, odd, scratch):
     batch = jobs.latest_user_info(spark, odd).join(jobs.user_info_count(spark, odd), "user_id")
     assert_same_rows(streamed, batch.toPandas())
     assert duck(odd).sql("SELECT count(DISTINCT user_id) FROM user_info").fetchall()[0][0] == streamed.count()
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    from loancast.streaming.state import BucketedTable
+
+    table = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], rows_per_bucket=10)
+    first = spark.createDataFrame([(k, k * 1.0) for k in range(200)], "k bigint, v double")
+    table.commit(0, first, None)
+    assert table.manifest(0)["bucket_count"] == 20
+    table.commit(1, spark.createDataFrame([(7, -1.0)], "k bigint, v double"), 0)
+    placed = table.manifest(1)["buckets"]
+    assert sorted(v for v in placed.values()).count(1) == 1 and len(placed) == 20
+    rows = {r.k: r.v for r in table.read().collect()}
+    assert len(rows) == 200 and rows[7] == -1.0 and rows[8] == 8.0
