@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loancast.operators.behavior import TYPE_PREFIX, pivot_type_counts, type_counts
+from loancast.operators.behavior import pivot_type_counts, type_counts
 from loancast.streaming.repay import stream_root
 from loancast.streaming.state import BucketedTable, run_until_caught_up, stream_table, touched
 
