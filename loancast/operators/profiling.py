@@ -146,7 +146,7 @@ def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy:
     )
 
 
-def key_cardinality(tables: dict[str, DataFrame], exact: bool = True, lg_nom_entries: int = 12) -> DataFrame:
+def key_cardinality(tables: dict[str, DataFrame], exact: bool = True, lg_nom_entries: int = 14) -> DataFrame:
     """Distinct borrowers and loans per table; theta-sketch estimates when not exact.
 
     The sketch is exact below 2^``lg_nom_entries`` distinct values and has about

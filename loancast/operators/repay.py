@@ -103,7 +103,7 @@ def listing_repay_history(logs: DataFrame) -> DataFrame:
     return repay_history(logs, BY_LISTING)
 
 
-def approx_distinct_per_key(logs: DataFrame, key: str, other: str, out: str, lg_nom_entries: int = 12) -> DataFrame:
+def approx_distinct_per_key(logs: DataFrame, key: str, other: str, out: str, lg_nom_entries: int = 14) -> DataFrame:
     """Estimated distinct ``other`` values per ``key`` with a theta sketch.
 
     The sketch is exact while a group holds fewer than 2^``lg_nom_entries``

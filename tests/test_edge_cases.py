@@ -196,3 +196,11 @@ def test_text_tables_are_cast_leniently(spark):
     df = spark.createDataFrame([("1", "2", "2018-01-01", "x", "5.5", "y")], "user_id string, listing_id string, auditing_date string, term string, rate string, principal string")
     r = conform(df, "listing_info").collect()[0]
     assert (r.user_id, r.term, r.rate, r.principal) == (1, None, 5.5, None)
+
+
+def test_sketch_distinct_counts_are_exact_when_small_and_close_when_large(spark):
+    small = spark.createDataFrame([(1, i % 50) for i in range(500)], "user_id bigint, listing_id bigint")
+    assert repay.approx_distinct_per_key(small, "user_id", "listing_id", "n").collect()[0].n == 50
+    big = spark.range(200000).selectExpr("1 AS user_id", "id * 7919 AS listing_id")
+    est = repay.approx_distinct_per_key(big, "user_id", "listing_id", "n").collect()[0].n
+    assert abs(est - 200000) / 200000 < 0.05
