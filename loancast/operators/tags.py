@@ -55,9 +55,18 @@ def tag_max_length(latest: DataFrame) -> DataFrame:
     return latest.agg(F.max("taglist_len").cast("int").alias("max_taglist_len"))
 
 
+# Most partitions Word2Vec trains on: each partition's update, one vector per
+# vocabulary word, is merged on the driver after every iteration.
+MAX_EMBEDDING_PARTITIONS = 16
+
+
 @dataclass
 class EmbeddingSettings:
-    """Skip-gram settings; ``partitions`` trains in parallel (MLlib defaults to one)."""
+    """Skip-gram settings; ``partitions`` trains in parallel (MLlib defaults to one).
+
+    Without a partition count the session's parallelism is used, up to
+    ``MAX_EMBEDDING_PARTITIONS``.
+    """
 
     dimensions: int = 100
     window: int = 5
@@ -65,10 +74,10 @@ class EmbeddingSettings:
     seed: int = 0
     iterations: int = 1
     step_size: float = 0.025
-    partitions: int = 4
+    partitions: int | None = None
     max_sentence_length: int = 1000
 
-    def estimator(self) -> Word2Vec:
+    def estimator(self, parallelism: int = MAX_EMBEDDING_PARTITIONS) -> Word2Vec:
         return Word2Vec(
             vectorSize=self.dimensions,
             windowSize=self.window,
@@ -76,7 +85,7 @@ class EmbeddingSettings:
             seed=self.seed,
             maxIter=self.iterations,
             stepSize=self.step_size,
-            numPartitions=self.partitions,
+            numPartitions=self.partitions or max(1, min(MAX_EMBEDDING_PARTITIONS, parallelism)),
             maxSentenceLength=self.max_sentence_length,
             inputCol="tags",
             outputCol="tag_vector_ml",
@@ -92,7 +101,8 @@ def sentences(latest: DataFrame) -> DataFrame:
 
 
 def fit_embedding(latest: DataFrame, settings: EmbeddingSettings | None = None) -> Word2VecModel:
-    return (settings or EmbeddingSettings()).estimator().fit(sentences(latest))
+    slots = latest.sparkSession.sparkContext.defaultParallelism
+    return (settings or EmbeddingSettings()).estimator(slots).fit(sentences(latest))
 
 
 def tag_vectors(model: Word2VecModel) -> DataFrame:

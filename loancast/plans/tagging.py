@@ -20,7 +20,11 @@ def embedding_path(spark: SparkSession, data_dir: str, settings: tg.EmbeddingSet
 
 
 def saved_embedding(
-    spark: SparkSession, data_dir: str, settings: tg.EmbeddingSettings | None = None, path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: tg.EmbeddingSettings | None = None,
+    path: str | None = None,
+    latest: DataFrame | None = None,
 ) -> Word2VecModel:
     """The saved embedding when a complete one exists; otherwise fit, save and return it.
 
@@ -31,7 +35,9 @@ def saved_embedding(
     path = path or embedding_path(spark, data_dir, settings)
     if workspace.exists(spark, f"{path}/_COMPLETE"):
         return Word2VecModel.load(f"{path}/model")
-    model = tg.fit_embedding(tg.latest_tag_lists(_taglist(spark, data_dir)), settings)
+    if latest is None:
+        latest = tg.latest_tag_lists(_taglist(spark, data_dir))
+    model = tg.fit_embedding(latest, settings)
     model.write().overwrite().save(f"{path}/model")
     workspace.write_text(spark, f"{path}/_COMPLETE", "")
     return model
@@ -66,8 +72,10 @@ def tag_embedding_reuse(spark, data_dir):
 def tag_features(spark, data_dir, output_dir: str | None = None):
     """Per borrower tag features; also saves the embedding and writes its vector table."""
     ut = _taglist(spark, data_dir)
-    latest = tg.latest_tag_lists(ut)
-    model = saved_embedding(spark, data_dir)
+    # One row per borrower, used by the fit and by the features: computed once.
+    workspace.checkpoint_root(spark)
+    latest = tg.latest_tag_lists(ut).checkpoint(eager=True)
+    model = saved_embedding(spark, data_dir, latest=latest)
     out = output_dir or workspace.run_dir(spark, "tag_features")
     tg.tag_vectors(model).write.mode("overwrite").parquet(f"{out}/tag_embeddings")
     return tg.tag_features(ut, model, latest)
