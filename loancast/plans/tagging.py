@@ -28,18 +28,21 @@ def saved_embedding(
 ) -> Word2VecModel:
     """The saved embedding when a complete one exists; otherwise fit, save and return it.
 
-    A save is complete once its ``_COMPLETE`` marker is written after the model
-    files, so an interrupted save is ignored and refitted.
+    Each save goes into its own attempt folder and is complete once its
+    ``_COMPLETE`` marker follows the model files, so an interrupted save is
+    ignored and refitted.
     """
     settings = settings or tg.EmbeddingSettings()
     path = path or embedding_path(spark, data_dir, settings)
-    if workspace.exists(spark, f"{path}/_COMPLETE"):
-        return Word2VecModel.load(f"{path}/model")
+    found = workspace.complete_attempt(spark, path, "_COMPLETE")
+    if found is not None:
+        return Word2VecModel.load(f"{found}/model")
     if latest is None:
         latest = tg.latest_tag_lists(_taglist(spark, data_dir))
     model = tg.fit_embedding(latest, settings)
-    model.write().overwrite().save(f"{path}/model")
-    workspace.write_text(spark, f"{path}/_COMPLETE", "")
+    att = workspace.new_attempt(path)
+    model.write().save(f"{att}/model")
+    workspace.write_text(spark, f"{att}/_COMPLETE", "")
     return model
 
 

@@ -62,8 +62,15 @@ def cache_root(spark: SparkSession) -> str:
 
 
 def staged(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read stage ``name`` for fingerprint ``key``, building and writing it first if needed."""
+    """Read stage ``name`` for fingerprint ``key``, building and writing it first if needed.
+
+    Each build writes its own attempt folder, complete once Spark's
+    ``_SUCCESS`` marker is there, so concurrent or interrupted builds never
+    share files and a half-written stage is never read.
+    """
     path = f"{cache_root(spark)}/{name}-{key}"
-    if not workspace.exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    found = workspace.complete_attempt(spark, path, "_SUCCESS")
+    if found is None:
+        build().write.parquet(workspace.new_attempt(path))
+        found = workspace.complete_attempt(spark, path, "_SUCCESS")
+    return spark.read.parquet(found)

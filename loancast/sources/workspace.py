@@ -85,3 +85,21 @@ def stream_path(path: str) -> str:
         head, _, name = path.rpartition("/")
         return f"{head}/[{name[0]}]{name[1:]}"
     return path
+
+
+def new_attempt(path: str) -> str:
+    """A fresh folder under ``path`` for one writer's copy of a saved result."""
+    return f"{path}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def complete_attempt(spark: SparkSession, path: str, marker: str) -> str | None:
+    """The first attempt under ``path`` whose ``marker`` file exists, or None.
+
+    Writers each save into their own attempt and write the marker last, so a
+    crashed or concurrent save is never read half-written, and every reader
+    picks the same complete attempt.
+    """
+    for name in list_names(spark, path):
+        if name.startswith("attempt-") and exists(spark, f"{path}/{name}/{marker}"):
+            return f"{path}/{name}"
+    return None

@@ -57,3 +57,14 @@ def test_stand_ins_are_saved_with_the_model(spark, sf0001):
     assert again.cv.best_round == trained.cv.best_round
     rows = forecasting.staged_features(spark, sf0001).where(F.col("split") == "test")
     assert M.score(again.model, rows, again.standins, ["listing_id"]).where(F.isnan("prediction")).count() == 0
+
+
+def test_an_interrupted_stage_attempt_is_ignored(spark, scratch):
+    key = "interrupted"
+    path = f"{stage.cache_root(spark)}/probe-{key}"
+    # An attempt without Spark's success marker, as a crashed writer leaves it.
+    spark.range(3).write.mode("overwrite").parquet(f"{path}/attempt-000000000000")
+    os.remove(os.path.join(path.replace("file:", ""), "attempt-000000000000", "_SUCCESS"))
+    out = stage.staged(spark, "probe", key, lambda: spark.range(5))
+    assert out.count() == 5
+    assert stage.staged(spark, "probe", key, lambda: spark.range(9)).count() == 5
