@@ -60,7 +60,7 @@ def test_stand_ins_are_saved_with_the_model(spark, sf0001):
 
 
 def test_an_interrupted_stage_attempt_is_ignored(spark, scratch):
-    key = "interrupted"
+    key = "interrupted-" + os.path.basename(scratch)
     path = f"{stage.cache_root(spark)}/probe-{key}"
     # An attempt without Spark's success marker, as a crashed writer leaves it.
     spark.range(3).write.mode("overwrite").parquet(f"{path}/attempt-000000000000")
