@@ -7,16 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loancast.llm import language, linededup, mixing, pieces, simhash
+from loancast.llm import html_text, language, linededup, mixing, pieces, sharding, simhash, warc
 from loancast.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SHARD_BYTES = 64 << 20
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from a WARC archive of them all."""
+    return warc.archived(read(spark, data_dir, "pages"))
+
+
 def language_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the quarter of them it is tested on."""
     docs = read(spark, data_dir, "documents")
@@ -47,3 +53,15 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     """Every document's SentencePiece ids; the model defaults to the one in the TOKENIZER_DIR folder."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     return pieces.encoded(read(spark, data_dir, "documents"), model_path).select("doc_id", "piece_ids", "n_pieces")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard, read from shards of at most 64 MB of text, with the sizes of both."""
+    shards = spark.read.parquet(sharding.write_shards(read(spark, data_dir, "documents"), SHARD_BYTES))
+    sized = shards.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    return sized.join(sized.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select("doc_id", "shard", "n_bytes", "shard_bytes")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extracted(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
