@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loancast.llm import html_text, language, linededup, mixing, pieces, sharding, simhash, warc
+from loancast.llm import html_text, language, linededup, mixing, multiindex, multiprobe, pieces, sharding, simhash, warc
 from loancast.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -18,6 +18,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th embedding."""
+    return multiprobe.nearest_neighbours(read(spark, data_dir, "embeddings"), every=20, k=20)
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from a WARC archive of them all."""
     return warc.archived(read(spark, data_dir, "pages"))
@@ -55,6 +60,11 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     return pieces.encoded(read(spark, data_dir, "documents"), model_path).select("doc_id", "piece_ids", "n_pieces")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its near duplicates' number and group."""
+    return multiindex.similar_vectors(read(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, read from shards of at most 64 MB of text, with the sizes of both."""
     shards = spark.read.parquet(sharding.write_shards(read(spark, data_dir, "documents"), SHARD_BYTES))
