@@ -28,8 +28,8 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
 # Distinct words whose ids a worker remembers before it starts anew, and the
 # characters of text it looks through for new ones at a time.
-WORDS = 1 << 20
-CHUNK_CHARS = 1 << 22
+WORDS = 1 << 18
+CHUNK_CHARS = 1 << 20
 
 
 def read_model(path: str) -> sentencepiece_model_pb2.ModelProto:
@@ -94,9 +94,9 @@ class Encoder:
         if spec.add_dummy_prefix and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces:
             self.normal = lambda text: text and MARK + text.replace(" ", MARK)
         self.words = re.compile(WORD if self.tokenizer.pre_tokenizer else r"[\s\S]+").findall
-        self.by_word = load(path)
-        self.by_word.normalizer = normalizers.Sequence([])
-        self.by_word.pre_tokenizer = pre_tokenizers.Split(Regex(r"(?!)"), "isolated")
+        # Words arrive normalised and split.
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"(?!)"), "isolated")
         self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -111,7 +111,7 @@ class Encoder:
             if len(self.ids) > WORDS:
                 self.ids.clear()
             new = list(set(filterfalse(self.ids.__contains__, chain.from_iterable(split))))
-            self.ids.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, self.by_word.encode_batch_fast(new, add_special_tokens=False)))
+            self.ids.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
             yield from (np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split)
             at = end
 
