@@ -100,26 +100,30 @@ class Encoder:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"(?!)"), "isolated")
         self.ids: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str] | pa.Array) -> Iterator[np.ndarray]:
-        """Ids of each text, none for null; new words are encoded together, on the library's threads."""
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text."""
+        return chain.from_iterable(self.encode_parts(texts))
+
+    def encode_parts(self, texts: Iterable[str] | pa.Array) -> Iterator[list[np.ndarray]]:
+        """Ids of each text, none for null, some texts at a time; their new words are encoded together, on the library's threads."""
         some, chars = [], 0
         for text in texts:
             text = (text.as_py() if isinstance(text, pa.Scalar) else text) or ""
             if some and chars + len(text) > CHUNK_CHARS:
-                yield from self._encode(some)
+                yield self._encode(some)
                 some, chars = [], 0
             some.append(text)
             chars += len(text)
-        yield from self._encode(some)
+        if some:
+            yield self._encode(some)
 
-    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if texts:
-            split = [self.words(self.normal(text)) for text in texts]
-            if len(self.ids) > WORDS:
-                self.ids.clear()
-            new = list(set(filterfalse(self.ids.__contains__, chain.from_iterable(split))))
-            self.ids.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-            yield from (np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split)
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [self.words(self.normal(text)) for text in texts]
+        if len(self.ids) > WORDS:
+            self.ids.clear()
+        new = list(set(filterfalse(self.ids.__contains__, chain.from_iterable(split))))
+        self.ids.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
@@ -154,9 +158,8 @@ def encoded(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Ids stay in Arrow buffers: as Python numbers they would take ten times the memory.
         for texts in batches:
-            found = list(_encoder(SparkFiles.get(name), threads).encode(texts))
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+            for found in _encoder(SparkFiles.get(name), threads).encode_parts(texts):
+                yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
     docs = docs.drop("piece_ids", "n_pieces")
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), encode("text"))).withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
