@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loancast.llm.scratch import with_small_batches
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -150,4 +152,4 @@ def extracted(pages: DataFrame) -> DataFrame:
         for pages in batches:
             yield pd.Series([main_text(html) for html in pages], dtype=object)
 
-    return pages.drop("text", "n_chars").withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return with_small_batches(pages).drop("text", "n_chars").withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loancast.llm.scratch import saved
+from loancast.llm.scratch import saved, with_small_batches
 
 UNKNOWN = "und"
 # Languages by family (ISO 639-1). A language not listed is a family of its own.
@@ -104,7 +104,7 @@ def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel |
     Rows without a language or without a letter in their text are left out;
     None when no row is left.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    usable = with_small_batches(labelled).where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().toLocalIterator()}
     if not sizes:
         return None
@@ -145,7 +145,7 @@ def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     A null text, or one without a letter, is ``und`` with score 0, and so is
     every text when there is no model. Columns of those names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = with_small_batches(docs).drop("lang_pred", "score")
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
 

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loancast.llm.scratch import with_small_batches
 from loancast.sources import workspace
 
 SLOTS = 4
@@ -158,7 +159,7 @@ class LineStore:
 
     def add(self, docs: DataFrame) -> None:
         """Count the lines of ``docs``; rows without a doc_id are not counted, repeated rows count once."""
-        found = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(partial(_references, min_chars=self.min_chars), f"{LINE}, doc_id bigint")
+        found = with_small_batches(docs).where("doc_id is not null").select("doc_id", "text").mapInPandas(partial(_references, min_chars=self.min_chars), f"{LINE}, doc_id bigint")
         self._change(found.withColumn("change", F.lit(1)))
 
     def remove(self, doc_ids: DataFrame) -> None:
@@ -241,7 +242,7 @@ class LineStore:
 
         min_chars = self.min_chars
         drops = self.drops().toDF("_doc_id", "_lines")
-        out = docs.join(drops, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_kept", kept("text", "_lines"))
+        out = with_small_batches(docs).join(drops, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_kept", kept("text", "_lines"))
         columns = [F.col("_kept.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
         return out.select(*columns, "_kept.n_lines", "_kept.n_dropped")
 

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from loancast.llm.scratch import with_small_batches
+
 MARK = "▁"
 WORD = f"{MARK}*[^{MARK}]+|{MARK}+"
 UNIGRAM, BPE = 1, 2
@@ -161,7 +163,7 @@ def encoded(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
             for found in _encoder(SparkFiles.get(name), threads).encode_parts(texts):
                 yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
-    docs = docs.drop("piece_ids", "n_pieces")
+    docs = with_small_batches(docs).drop("piece_ids", "n_pieces")
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), encode("text"))).withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loancast.llm.components import connected_components, spanning_links
-from loancast.llm.scratch import saved
+from loancast.llm.scratch import saved, with_small_batches
 
 BITS = 64
 SEED = 42
@@ -132,7 +132,7 @@ def similar_documents(docs: DataFrame, words: int = 3, radius: int = 3) -> DataF
     def shingled(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, words) for text in texts], dtype="int64")
 
-    prints = saved(docs.where("doc_id is not null").select("doc_id", shingled(F.col("text")).alias("print")), "fingerprints")
+    prints = saved(with_small_batches(docs).where("doc_id is not null").select("doc_id", shingled(F.col("text")).alias("print")), "fingerprints")
     nodes = saved(prints.groupBy("print").agg(F.min("doc_id").alias("id")), "fingerprint-nodes")
     masks = covering_masks(list(range(BITS)), radius)
     buckets = (

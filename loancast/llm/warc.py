@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loancast.llm.scratch import saved
+from loancast.llm.scratch import saved, with_small_batches
 from loancast.sources import workspace
 
 ARCHIVE_BYTES = 256 << 20
@@ -125,7 +125,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     payload, null urls and page_ids are left out of the record, repeated rows
     are written each.
     """
-    pages = pages.select("page_id", "url", "html")
+    pages = with_small_batches(pages).select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = saved(pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("bytes")), "payload-digests")
     first = digests.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
