@@ -29,9 +29,9 @@ MARK = "▁"
 WORD = f"{MARK}*[^{MARK}]+|{MARK}+"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
-# Distinct words whose ids a worker remembers before it starts anew, and the
+# Distinct words whose ids a task remembers before it starts anew, and the
 # characters of text it looks through for new ones at a time.
-WORDS = 1 << 18
+WORDS = 1 << 17
 CHUNK_CHARS = 1 << 20
 
 
@@ -159,9 +159,12 @@ def encoded(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Ids stay in Arrow buffers: as Python numbers they would take ten times the memory.
+        encoder = _encoder(SparkFiles.get(name), threads)
         for texts in batches:
-            for found in _encoder(SparkFiles.get(name), threads).encode_parts(texts):
+            for found in encoder.encode_parts(texts):
                 yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
+        # The worker lives on; its next task may need the memory for something else.
+        encoder.ids.clear()
 
     docs = with_small_batches(docs).drop("piece_ids", "n_pieces")
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), encode("text"))).withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
