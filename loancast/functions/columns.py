@@ -34,10 +34,10 @@ def paid_date(text: Column | str) -> Column:
 
 
 def parse_amount(text: Column | str) -> Column:
-    """Parse an amount stored as decimal text; ``\\N``, blank or bad text give null."""
+    """Parse an amount stored as decimal text; ``\\N``, blank or bad text and ``NaN`` give null."""
     t = F.trim(_col(text))
     return F.when((t == "") | (t == "\\N"), F.lit(None).cast("double")).otherwise(
-        t.try_cast("double")
+        nan_to_null(t.try_cast("double"))
     )
 
 

@@ -16,9 +16,9 @@ from loancast.sources.workspace import checkpoint_root
 TYPE_PREFIX = "behavior_type_"
 
 
-def behavior_types(logs: DataFrame, limit: int = 1000) -> list:
+def behavior_types(logs: DataFrame) -> list:
     """The sorted non-null behaviour codes present in the log (the pivot columns)."""
-    return distinct_values(logs, "behavior_type", limit)
+    return distinct_values(logs, "behavior_type")
 
 
 def type_counts(logs: DataFrame) -> DataFrame:

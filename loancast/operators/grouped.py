@@ -39,20 +39,7 @@ def numeric_stats(value: Column, prefix: str, stats: list[str], sum_type: str |
     return out
 
 
-def distinct_values(df: DataFrame, column: str, limit: int = 1000) -> list:
-    """Sorted distinct non-null values of a low-cardinality column.
-
-    Used for pivot columns; fails instead of silently truncating when the
-    column has more than ``limit`` values, since each becomes an output column.
-    """
-    rows = (
-        df.select(column)
-        .where(F.col(column).isNotNull())
-        .distinct()
-        .orderBy(column)
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; too many to pivot")
-    return [r[0] for r in rows]
+def distinct_values(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of a column whose values become output columns."""
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    return [r[0] for r in rows.collect()]

@@ -69,7 +69,7 @@ def exact_quartiles(longs: DataFrame, sketches: DataFrame, margin: float = SKETC
     the exact order statistics. A missed bracket fails the job.
     """
     spark = longs.sparkSession
-    groups = [(r.table_name, r.column_name, r["count"]) for r in sketches.select("table_name", "column_name", "count").collect()]
+    groups = [(r.table_name, r.column_name, r["count"]) for r in sketches.select("table_name", "column_name", "count").where("count > 0").collect()]
     probes = []
     for i, (t, c, n) in enumerate(groups):
         delta = min(1.0, margin + 2.0 / max(n - 1, 1))
@@ -83,7 +83,7 @@ def exact_quartiles(longs: DataFrame, sketches: DataFrame, margin: float = SKETC
         for r in sketches.select("table_name", "column_name", F.coalesce(*probes).alias("b")).collect()
     }
     rows = []
-    for t, c, n in groups:
+    for t, c, n in groups:  # a column without values has no quartiles
         b = found[(t, c)]
         for k, p in enumerate(QUANTILES):
             pos = p * (n - 1)
@@ -93,7 +93,7 @@ def exact_quartiles(longs: DataFrame, sketches: DataFrame, margin: float = SKETC
         rows, "table_name string, column_name string, k int, pos double, lo long, hi long, L double, U double"
     )
     # One row per column and quartile: a few dozen rows, so it is broadcast.
-    joined = longs.join(F.broadcast(targets), ["table_name", "column_name"]).where(F.col("x") <= F.col("U"))
+    joined = longs.where("x IS NOT NULL").join(F.broadcast(targets), ["table_name", "column_name"]).where(F.col("x") <= F.col("U"))
     # Rows below the bracket share the null value, which sorts first, so one
     # running count over the bracket's distinct values starts from them.
     target = ["table_name", "column_name", "k", "pos", "lo", "hi"]
@@ -127,7 +127,7 @@ def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy:
     With ``exact=False`` the quartiles are ``percentile_approx`` values: stored
     values within n/``accuracy`` of the rank, from one bounded sketch.
     """
-    longs = _union([_long_values(df, t) for t, df in tables.items()]).where(F.col("x").isNotNull())
+    longs = _union([_long_values(df, t) for t, df in tables.items()])
     if exact:
         # One row per column: materialised once, then read for the sizes, the
         # brackets and the final statistics.

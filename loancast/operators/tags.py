@@ -55,17 +55,17 @@ def tag_max_length(latest: DataFrame) -> DataFrame:
     return latest.agg(F.max("taglist_len").cast("int").alias("max_taglist_len"))
 
 
-# Most partitions Word2Vec trains on: each partition's update, one vector per
-# vocabulary word, is merged on the driver after every iteration.
-MAX_EMBEDDING_PARTITIONS = 16
+# Tags that one task of the embedding trains on. Fewer would cost more merging:
+# each task sends one vector per vocabulary word after every iteration.
+TAGS_PER_PARTITION = 2_000_000
 
 
 @dataclass
 class EmbeddingSettings:
     """Skip-gram settings; ``partitions`` trains in parallel (MLlib defaults to one).
 
-    Without a partition count the session's parallelism is used, up to
-    ``MAX_EMBEDDING_PARTITIONS``.
+    Without a partition count it follows from the number of tags, so a fit
+    doesn't change with the machine.
     """
 
     dimensions: int = 100
@@ -75,9 +75,9 @@ class EmbeddingSettings:
     iterations: int = 1
     step_size: float = 0.025
     partitions: int | None = None
-    max_sentence_length: int = 1000
 
-    def estimator(self, parallelism: int = MAX_EMBEDDING_PARTITIONS) -> Word2Vec:
+    def estimator(self, longest: int = 1000, tags: int = 0) -> Word2Vec:
+        """Word2Vec for lists of up to ``longest`` tags, ``tags`` in all."""
         return Word2Vec(
             vectorSize=self.dimensions,
             windowSize=self.window,
@@ -85,8 +85,8 @@ class EmbeddingSettings:
             seed=self.seed,
             maxIter=self.iterations,
             stepSize=self.step_size,
-            numPartitions=self.partitions or max(1, min(MAX_EMBEDDING_PARTITIONS, parallelism)),
-            maxSentenceLength=self.max_sentence_length,
+            numPartitions=self.partitions or max(1, -(-tags // TAGS_PER_PARTITION)),
+            maxSentenceLength=max(1, longest),
             inputCol="tags",
             outputCol="tag_vector_ml",
         )
@@ -101,8 +101,8 @@ def sentences(latest: DataFrame) -> DataFrame:
 
 
 def fit_embedding(latest: DataFrame, settings: EmbeddingSettings | None = None) -> Word2VecModel:
-    slots = latest.sparkSession.sparkContext.defaultParallelism
-    return (settings or EmbeddingSettings()).estimator(slots).fit(sentences(latest))
+    longest, tags = sentences(latest).agg(F.max(F.size("tags")), F.sum(F.size("tags"))).first()
+    return (settings or EmbeddingSettings()).estimator(longest or 0, tags or 0).fit(sentences(latest))
 
 
 def tag_vectors(model: Word2VecModel) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loancast.functions.columns import paid_date
+from loancast.operators import asof, vintage
 from loancast.operators import behavior as beh
 from loancast.operators import profiling as profile_reports
 from loancast.operators import listings as lst
@@ -21,7 +22,7 @@ from loancast.operators.encoding import PROFILE_CATEGORIES, label_encode as enco
 from loancast.plans import features as feat
 from loancast.plans.forecasting import staged_labelled
 from loancast.sources import ingest, workspace
-from loancast.sources.tables import SCHEMAS, read_raw, read_table
+from loancast.sources.tables import read_raw, read_table
 
 USER_REPAY_COLUMNS = [
     "user_repay_count", "user_repay_nunique", "user_repay_order_id_mean",
@@ -346,7 +347,7 @@ def data_profile(spark, data_dir):
 def paid_loans(spark, data_dir):
     """Training loans whose first instalment was paid, outcome columns kept as text."""
     train = read_table(spark, data_dir, "train")
-    return train.where(paid_date("repay_date").isNotNull()).select(*[c for c, _ in SCHEMAS["train"]])
+    return train.where(paid_date("repay_date").isNotNull())
 
 
 # ---------------------------------------------------------------- ingest
@@ -356,3 +357,17 @@ def loan_tables_ingest(spark, data_dir, output_dir: str | None = None):
     """Type the seven loan tables, write them and their quarantined rows; report counts."""
     out = output_dir or workspace.run_dir(spark, "ingest")
     return ingest.ingest(spark, data_dir, out)
+
+
+# ---------------------------------------------------------------- as of a day, by month
+
+
+def repay_history_asof(spark, data_dir):
+    """Each loan with its borrower's repayment record as it stood when the loan was made."""
+    loans = [read_table(spark, data_dir, t).select(F.lit(t).alias("split"), "user_id", "listing_id", "auditing_date") for t in ("train", "test")]
+    return asof.repay_history_asof(loans[0].unionByName(loans[1]), read_table(spark, data_dir, "user_repay_logs"))
+
+
+def vintage_overdue(spark, data_dir):
+    """Unpaid instalments and amounts by the month in which the loans were made."""
+    return vintage.vintage_overdue(read_table(spark, data_dir, "listing_info"), read_table(spark, data_dir, "user_repay_logs"))

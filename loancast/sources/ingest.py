@@ -24,16 +24,15 @@ LOAN_TABLES = ["train", "test", "listing_info", "user_info", "user_behavior_logs
 
 
 def _missing_text(c: Column) -> Column:
-    t = F.trim(c)
-    return c.isNull() | (t == "") | (t == "\\N")
+    return c.isNull() | c.rlike(r"\A\s*\z") | (c == "\\N")
 
 
 def quarantine_reason(df: DataFrame, name: str) -> Column:
     """Why a raw row is unusable, or null when it is fine."""
     cols = dict(SCHEMAS[name])
-    checks = [(F.col("user_id").cast("bigint").isNull(), "user_id missing")]
+    checks = [(F.col("user_id").try_cast("bigint").isNull(), "user_id missing")]
     if "listing_id" in cols:
-        checks.append((F.col("listing_id").cast("bigint").isNull(), "listing_id missing"))
+        checks.append((F.col("listing_id").try_cast("bigint").isNull(), "listing_id missing"))
     if name == "train":
         rd, ra = F.col("repay_date").cast("string"), F.col("repay_amt").cast("string")
         checks.append((~_missing_text(rd) & paid_date(rd).isNull(), "repay_date unparsable"))
@@ -60,8 +59,8 @@ def normalise(df: DataFrame, name: str) -> DataFrame:
 def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Type one table, write its kept and quarantined rows, and return its counts.
 
-    The raw table is scanned once per output; the counts are read back from
-    the written tables (Parquet footers), not by scanning the input again.
+    The rows read are counted in the input and the others in what was written,
+    so a row lost on the way would show.
     """
     raw = read_raw(spark, data_dir, name, fmt)
     missing = [c for c, _ in SCHEMAS[name] if c not in raw.columns]
@@ -79,7 +78,7 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str, fm
         spark.read.parquet(bad_path).select(F.lit(True).alias("q"))
     )
     return outcome.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_in"),
+        F.lit(raw.count()).cast("bigint").alias("rows_in"),
         F.count_if(~F.col("q")).cast("bigint").alias("rows_kept"),
         F.count_if(F.col("q")).cast("bigint").alias("rows_quarantined"),
     ).select(F.lit(name).alias("table_name"), "rows_in", "rows_kept", "rows_quarantined")
@@ -98,10 +97,10 @@ def _ingest_sql(name: str) -> str:
         bad.append("listing_id IS NULL")
     if name == "train":
         bad.append(
-            "(repay_date IS NOT NULL AND trim(repay_date) NOT IN ('', '\\N') AND TRY_STRPTIME(repay_date, '%Y-%m-%d') IS NULL)"
+            "(repay_date IS NOT NULL AND repay_date <> '\\N' AND trim(repay_date) <> '' AND TRY_STRPTIME(repay_date, '%Y-%m-%d') IS NULL)"
         )
         bad.append(
-            "(repay_amt IS NOT NULL AND trim(repay_amt) NOT IN ('', '\\N') AND TRY_CAST(trim(repay_amt) AS DOUBLE) IS NULL)"
+            "(repay_amt IS NOT NULL AND repay_amt <> '\\N' AND trim(repay_amt) <> '' AND TRY_CAST(trim(repay_amt) AS DOUBLE) IS NULL)"
         )
     cond = " OR ".join(bad)
     return (

@@ -1,9 +1,9 @@
 """Merging arriving profile snapshots into a latest-snapshot table.
 
 The table holds, per borrower, the latest snapshot (greatest ``insertdate``, a
-null date latest of all, ties to the later arrival) with its ordering key, and
-the number of snapshots seen. Arrival order is the batch number, then the
-stored position within the batch's files. An older snapshot arriving late adds
+null date latest of all, ties to the row stored later) with its ordering key,
+and the number of snapshots seen. Stored order is the file's path, then the
+place in it, whichever file was read first. An older snapshot arriving late adds
 to the count but never replaces the kept row.
 """
 
@@ -19,13 +19,12 @@ from loancast.streaming.state import BucketedTable, run_until_caught_up, stream_
 PROFILE_COLUMNS = ["reg_mon", "gender", "age", "cell_province", "id_province", "id_city", "insertdate"]
 
 
-def batch_latest(batch: DataFrame, batch_id: int) -> DataFrame:
+def batch_latest(batch: DataFrame) -> DataFrame:
     """Per borrower in the batch: its latest snapshot with the arrival key, and its count."""
     payload = [c for c in batch.columns if c not in ("user_id", POSITION)]
     order = F.struct(
         F.col("insertdate").isNull().alias("null_date"),
         F.col("insertdate").alias("date"),
-        F.lit(batch_id).cast("bigint").alias("batch"),
         F.col(POSITION).alias("pos"),
     )
     return (
@@ -61,7 +60,7 @@ class ProfileUpsertStream:
         if self.table.has(batch_id):
             return
         prev = self.table.latest_before(batch_id)
-        fresh = batch_latest(batch, batch_id)
+        fresh = batch_latest(batch)
         old = self.table.read(prev, self.table.touched_buckets(fresh, prev)) if prev is not None else None
         before = touched(old, fresh, ["user_id"])
         merged = merge_latest(fresh if before is None else before.unionByName(fresh))
@@ -81,5 +80,5 @@ def latest_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if state is None:
         empty = spark.read.parquet(source).limit(0)
         empty = empty.withColumn(POSITION, F.struct(F.lit("").alias("file"), F.lit(0).cast("bigint").alias("block"), F.lit(0).cast("bigint").alias("row")))
-        state = batch_latest(empty, 0)
+        state = batch_latest(empty)
     return snapshot_view(state)

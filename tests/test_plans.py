@@ -17,7 +17,7 @@ def test_repay_history_is_jvm_only_pruned_and_partially_aggregated(spark, sf001)
 
 def test_latest_rows_use_an_aggregate_not_a_window(spark, sf001):
     plan = _plan(jobs.latest_user_info(spark, sf001))
-    assert "Window" not in plan and "SortAggregate" in plan or "HashAggregate" in plan or "ObjectHashAggregate" in plan
+    assert "Window" not in plan and ("SortAggregate" in plan or "HashAggregate" in plan)
 
 
 def test_feature_table_has_no_cartesian_or_python(spark, sf001):
