@@ -7,16 +7,15 @@ mergeable sketches, for tables too large to count exactly.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loancast.functions.columns import PROFILE_UNPAID_LABEL, paid_date, parse_amount, repay_label
-from loancast.sources import workspace
+from loancast.operators.ranking import with_running_totals
 
-QUANTILES = [0.25, 0.5, 0.75]
+QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -37,86 +36,27 @@ def _long_values(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.inline(pairs))
 
 
-def _moments(longs: DataFrame, sketch_k: int | None = None) -> DataFrame:
-    aggs = [
-        F.count("x").cast("bigint").alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    ]
-    if sketch_k:
-        aggs.append(F.kll_sketch_agg_double(F.col("x"), sketch_k).alias("sketch"))
-    return longs.groupBy("table_name", "column_name").agg(*aggs)
-
-
-# KLL sketch size for bracketing ranks, and the bracket half-width it allows:
-# normalised rank error of a KLL sketch is about 1.7/k; three times that keeps
-# a miss out of reach, and a miss fails the job rather than giving a wrong value.
-SKETCH_K = 4096
-SKETCH_MARGIN = 3 * 1.7 / SKETCH_K
-
-
-def exact_quartiles(longs: DataFrame, sketches: DataFrame, margin: float = SKETCH_MARGIN) -> DataFrame:
+def exact_quartiles(longs: DataFrame) -> DataFrame:
     """Exact interpolated quartiles per (table_name, column_name), without sorting a column in one task.
 
-    The p-quantile lies between the order statistics at ranks
-    ``lo = floor(p(n-1))`` and ``lo + 1``. ``sketches`` holds one mergeable KLL
-    sketch per column (built in the same pass as the other statistics); it
-    brackets those ranks by two values. One more pass counts the rows below
-    each bracket and the rows per distinct value inside it, and a running count
-    over the bracket's distinct values (a small fraction of the column) finds
-    the exact order statistics. A missed bracket fails the job.
+    The p-quantile lies at position p*(n-1) of the sorted values. Equal values
+    are counted first, and the counts summed up in order across partitions; a
+    rank's value is the smallest one whose running count exceeds it.
     """
-    spark = longs.sparkSession
-    groups = [(r.table_name, r.column_name, r["count"]) for r in sketches.select("table_name", "column_name", "count").where("count > 0").collect()]
-    probes = []
-    for i, (t, c, n) in enumerate(groups):
-        delta = min(1.0, margin + 2.0 / max(n - 1, 1))
-        ranks = []
-        for p in QUANTILES:
-            ranks += [max(0.0, p - delta), min(1.0, p + delta)]
-        mine = (F.col("table_name") == F.lit(t)) & (F.col("column_name") == F.lit(c))
-        probes.append(F.when(mine, F.kll_sketch_get_quantile_double("sketch", F.array(*[F.lit(r) for r in ranks]))))
-    found = {
-        (r.table_name, r.column_name): r.b
-        for r in sketches.select("table_name", "column_name", F.coalesce(*probes).alias("b")).collect()
-    }
-    rows = []
-    for t, c, n in groups:  # a column without values has no quartiles
-        b = found[(t, c)]
-        for k, p in enumerate(QUANTILES):
-            pos = p * (n - 1)
-            lo = int(math.floor(pos))
-            rows.append((t, c, k, float(pos), lo, min(lo + 1, n - 1), float(b[2 * k]), float(b[2 * k + 1])))
-    targets = spark.createDataFrame(
-        rows, "table_name string, column_name string, k int, pos double, lo long, hi long, L double, U double"
-    )
-    # One row per column and quartile: a few dozen rows, so it is broadcast.
-    joined = longs.where("x IS NOT NULL").join(F.broadcast(targets), ["table_name", "column_name"]).where(F.col("x") <= F.col("U"))
-    # Rows below the bracket share the null value, which sorts first, so one
-    # running count over the bracket's distinct values starts from them.
-    target = ["table_name", "column_name", "k", "pos", "lo", "hi"]
-    counted = joined.groupBy(*target, F.when(F.col("x") >= F.col("L"), F.col("x")).alias("v")).agg(
-        F.count(F.lit(1)).alias("m")
-    )
-    w = Window.partitionBy("table_name", "column_name", "k").orderBy(F.asc_nulls_first("v")).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    ranked = counted.withColumn("upto", F.sum("m").over(w))
-    inside = F.col("v").isNotNull()
-    picked = ranked.groupBy(*target).agg(
-        F.coalesce(F.sum(F.when(~inside, F.col("m"))), F.lit(0)).alias("below"),
-        F.min(F.when(inside & (F.col("upto") >= F.col("lo") + 1), F.col("v"))).alias("x_lo"),
-        F.min(F.when(inside & (F.col("upto") >= F.col("hi") + 1), F.col("v"))).alias("x_hi"),
-    )
-    ok = (F.col("below") <= F.col("lo")) & F.col("x_lo").isNotNull() & F.col("x_hi").isNotNull()
-    q = F.when(ok, F.col("x_lo") + (F.col("pos") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).otherwise(
-        F.raise_error(F.lit("quantile bracket missed its rank"))
-    )
-    return picked.groupBy("table_name", "column_name").agg(
-        *[F.max(F.when(F.col("k") == i, q)).cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])]
-    )
+    group = ["table_name", "column_name"]
+    counted = longs.where("x IS NOT NULL").groupBy(*group, "x").agg(F.count("*").alias("m"))
+    ranked = with_running_totals(counted, ["m"], *[F.col(c) for c in [*group, "x"]])
+    # One row per summarised column.
+    sizes = ranked.groupBy(*group).agg(F.min(F.col("m_upto") - F.col("m")).alias("before"), F.sum("m").alias("n"))
+    upto = F.col("m_upto") - F.col("before")
+
+    def quartile(p: float) -> Column:
+        position = F.lit(p) * (F.col("n") - 1)
+        low, high = [F.min(F.when(upto > rank, F.col("x"))) for rank in (F.floor(position), F.ceil(position))]
+        return F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low))
+
+    quartiles = ranked.join(F.broadcast(sizes), group).groupBy(*group, "n").agg(*[quartile(p).alias(name) for name, p in QUANTILES.items()])
+    return quartiles.drop("n")
 
 
 def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy: int = 10000) -> DataFrame:
@@ -128,22 +68,21 @@ def numeric_summary(tables: dict[str, DataFrame], exact: bool = True, accuracy:
     values within n/``accuracy`` of the rank, from one bounded sketch.
     """
     longs = _union([_long_values(df, t) for t, df in tables.items()])
+    statistics = [
+        F.count("x").cast("bigint").alias("count"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    ]
+    if not exact:
+        statistics.append(F.percentile_approx("x", list(QUANTILES.values()), accuracy).alias("_q"))
+    summary = longs.groupBy("table_name", "column_name").agg(*statistics)
     if exact:
-        # One row per column: materialised once, then read for the sizes, the
-        # brackets and the final statistics.
-        workspace.checkpoint_root(longs.sparkSession)
-        moments = _moments(longs, SKETCH_K).checkpoint(eager=True)
-        quart = exact_quartiles(longs, moments)
-        moments = moments.drop("sketch")
+        summary = summary.join(exact_quartiles(longs), ["table_name", "column_name"], "left")
     else:
-        moments = _moments(longs)
-        qs = F.percentile_approx(F.col("x"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
-        quart = longs.groupBy("table_name", "column_name").agg(qs.alias("_q")).select(
-            "table_name", "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])]
-        )
-    return moments.join(quart, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
-    )
+        summary = summary.withColumns({name: F.col("_q")[i].cast("double") for i, name in enumerate(QUANTILES)})
+    return summary.select("table_name", "column_name", "count", "mean", "std", "min", *QUANTILES, "max")
 
 
 def key_cardinality(tables: dict[str, DataFrame], exact: bool = True, lg_nom_entries: int = 14) -> DataFrame:

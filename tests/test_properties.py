@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from loancast.operators import behavior, forecast, repay
+from loancast.operators import behavior, drift, encoding, forecast, profiling, ranking, repay
 from loancast.plans import features as feat
+from loancast.plans import forecasting
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -80,10 +84,6 @@ def test_listing_join_keeps_rows_when_listing_ids_are_unique(spark, ids, extra):
 @SETTINGS
 @given(values=st.lists(st.integers(-50, 50), min_size=1, max_size=200), hot=st.integers(0, 150))
 def test_exact_quartiles_match_linear_interpolation(spark, values, hot):
-    import numpy as np
-
-    from loancast.operators import profiling
-
     data = values + [7] * hot  # a value repeated many times, as a skewed column has
     df = spark.createDataFrame([(1, 1, float(v)) for v in data], "user_id bigint, listing_id bigint, due_amt double")
     r = profiling.numeric_summary({"t": df}).where("column_name = 'due_amt'").collect()[0]
@@ -91,14 +91,58 @@ def test_exact_quartiles_match_linear_interpolation(spark, values, hot):
     assert [r.q25, r.q50, r.q75] == [float(e) for e in expected] or np.allclose([r.q25, r.q50, r.q75], expected, rtol=1e-12)
 
 
-def test_exact_quartiles_with_narrow_brackets(spark):
-    import numpy as np
+@pytest.fixture()
+def many_partitions(spark):
+    """Small tables stay in as many partitions as large ones would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
-    from loancast.operators import profiling
 
+def test_exact_quartiles_across_partitions(spark, many_partitions):
     data = [float((i * 7919) % 1000) for i in range(20000)] + [3.0] * 5000
     df = spark.createDataFrame([(1, 1, v) for v in data], "user_id bigint, listing_id bigint, due_amt double")
     longs = profiling._long_values(df, "t").where("column_name = 'due_amt'")
-    sketches = profiling._moments(longs, 64).checkpoint(eager=True)
-    r = profiling.exact_quartiles(longs, sketches, margin=0.05).collect()[0]
+    r = profiling.exact_quartiles(longs).collect()[0]
     assert np.allclose([r.q25, r.q50, r.q75], np.percentile(np.array(data), [25, 50, 75]), rtol=0, atol=0)
+
+
+def test_row_numbers_and_running_totals_across_partitions(spark, many_partitions):
+    df = spark.createDataFrame([((i * 37) % 501, i % 4 or None) for i in range(501)], "x int, m int")
+    assert [r.row_number for r in ranking.with_row_number(df, F.col("x")).orderBy("x").collect()] == list(range(1, 502))
+    rows = ranking.with_running_totals(df, ["m"], F.col("x")).orderBy("x").collect()
+    assert [r.m_upto for r in rows] == np.cumsum([r.m or 0 for r in rows]).tolist()
+    assert ranking.with_running_totals(df.limit(0), ["m"], F.col("x")).collect() == []
+
+
+def test_codes_of_several_columns_across_partitions(spark, many_partitions):
+    df = spark.createDataFrame([(f"2{i % 120:03}", str(i % 7) if i % 5 else None) for i in range(600)], "a string, b string")
+    coded = encoding.label_encode(df.withColumns({"was_a": F.col("a"), "was_b": F.col("b")}), ["a", "b"]).collect()
+    assert len(coded) == 600
+    assert all(r.a == int(r.was_a[1:]) and r.b == (None if r.was_b is None else int(r.was_b)) for r in coded)
+
+
+def _distance(a, b):
+    """Largest difference between the shares of ``a`` and ``b`` at or below any threshold."""
+    at = np.union1d(a, b)
+    return max(abs((a <= x).mean() - (b <= x).mean()) for x in at)
+
+
+def test_feature_drift_counts_gaps_and_distance(spark, many_partitions):
+    rows = [("train", 1.0, None, 5.0), ("train", 2.0, None, float("inf")), ("train", None, None, 5.0), ("test", 2.0, 1.0, float("nan")), ("test", 3.0, 2.0, 5.0)]
+    df = spark.createDataFrame(rows, "split string, `a/b` double, c double, d double")
+    found = {r.feature: r[1:] for r in drift.feature_drift(df, ["a/b", "c", "d"]).collect()}
+    assert found["a/b"] == (2, 2, 1 / 3, 0.0, 0.5)
+    assert found["c"] == (0, 2, 1.0, 0.0, None)
+    assert found["d"][:4] == (3, 1, 0.0, 0.5) and abs(found["d"][4] - 1 / 3) < 1e-12
+
+
+def test_feature_drift_matches_brute_force(spark, sf0001):
+    features = forecasting.staged_features(spark, sf0001)
+    table = features.toPandas()
+    found = forecasting.feature_drift(spark, sf0001).collect()
+    assert sorted(r.feature for r in found) == sorted(feat.feature_names(features))
+    for r in found:
+        train, test = [table.loc[table["split"] == s, r.feature].astype(float).dropna().to_numpy() for s in ("train", "test")]
+        assert (r.n_train, r.n_test) == (len(train), len(test))
+        assert (r.ks is None) if not (len(train) and len(test)) else abs(r.ks - _distance(train, test)) < 1e-9
