@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loancast.operators.latest import latest_rows
@@ -100,24 +100,37 @@ def sentences(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("tags").isNotNull()).select("user_id", "tags")
 
 
-def fit_embedding(latest: DataFrame, settings: EmbeddingSettings | None = None) -> Word2VecModel:
+def fit_embedding(latest: DataFrame, settings: EmbeddingSettings | None = None) -> Word2VecModel | None:
+    """The embedding fitted on the latest lists; None when no tag occurs ``min_count`` times."""
+    settings = settings or EmbeddingSettings()
+    counts = sentences(latest).select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    if counts.where(F.col("count") >= settings.min_count).isEmpty():
+        return None
     longest, tags = sentences(latest).agg(F.max(F.size("tags")), F.sum(F.size("tags"))).first()
-    return (settings or EmbeddingSettings()).estimator(longest or 0, tags or 0).fit(sentences(latest))
+    return settings.estimator(longest, tags).fit(sentences(latest))
 
 
-def tag_vectors(model: Word2VecModel) -> DataFrame:
-    """``tag, vector`` for every tag in the model's vocabulary."""
+def tag_vectors(model: Word2VecModel | None) -> DataFrame:
+    """``tag, vector`` for every tag in the model's vocabulary; no rows without a model."""
+    if model is None:
+        return SparkSession.active().createDataFrame([], "tag string, vector array<double>")
     return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
 
 
-def borrower_tag_vectors(model: Word2VecModel, latest: DataFrame) -> DataFrame:
-    """Mean tag vector of each borrower's latest list (null when the list is null)."""
+def borrower_tag_vectors(model: Word2VecModel | None, latest: DataFrame) -> DataFrame:
+    """Mean tag vector of each borrower's latest list (null when the list is null).
+
+    Tags outside the vocabulary count as zero, so without a model every vector is zero.
+    """
+    if model is None:
+        zero = F.array_repeat(F.lit(0.0), EmbeddingSettings().dimensions)
+        return latest.select("user_id", F.when(F.col("tags").isNotNull(), zero).alias("tag_vector"))
     scored = model.setInputCol("tags").setOutputCol("tag_vector_ml").transform(sentences(latest))
     vec = scored.select("user_id", vector_to_array("tag_vector_ml").alias("tag_vector"))
     return latest.select("user_id").join(vec, "user_id", "left")
 
 
-def tag_features(user_taglist: DataFrame, model: Word2VecModel, latest: DataFrame | None = None) -> DataFrame:
+def tag_features(user_taglist: DataFrame, model: Word2VecModel | None, latest: DataFrame | None = None) -> DataFrame:
     """``user_id, user_insertdate_count, taglist_len, tag_vector`` per borrower."""
     latest = latest if latest is not None else latest_tag_lists(user_taglist)
     return (

@@ -25,9 +25,11 @@ def saved_embedding(
     settings: tg.EmbeddingSettings | None = None,
     path: str | None = None,
     latest: DataFrame | None = None,
-) -> Word2VecModel:
+) -> Word2VecModel | None:
     """The saved embedding when a complete one exists; otherwise fit, save and return it.
 
+    None, and nothing saved, when no tag is frequent enough to have a vector.
+
     Each save goes into its own attempt folder and is complete once its
     ``_COMPLETE`` marker follows the model files, so an interrupted save is
     ignored and refitted.
@@ -40,6 +42,8 @@ def saved_embedding(
     if latest is None:
         latest = tg.latest_tag_lists(_taglist(spark, data_dir))
     model = tg.fit_embedding(latest, settings)
+    if model is None:
+        return None
     att = workspace.new_attempt(path)
     model.write().save(f"{att}/model")
     workspace.write_text(spark, f"{att}/_COMPLETE", "")

@@ -7,7 +7,7 @@ import pytest
 
 from loancast.operators import profiling
 from loancast.operators.asof import REPAY_HISTORY_ASOF_SQL, repay_history_asof
-from loancast.operators.tags import EmbeddingSettings, fit_embedding
+from loancast.operators.tags import EmbeddingSettings, borrower_tag_vectors, fit_embedding, tag_vectors
 from loancast.operators.vintage import VINTAGE_OVERDUE_SQL
 from loancast.plans import jobs
 from loancast.sources import ingest
@@ -97,6 +97,13 @@ def test_long_tag_lists_are_one_sentence(spark):
     assert fit_embedding(latest, EmbeddingSettings(dimensions=4)).getMaxSentenceLength() == 1500
 
 
+def test_rare_tags_give_no_vocabulary_and_zero_vectors(spark):
+    latest = spark.createDataFrame([(1, ["a", "b"]), (2, None)], "user_id bigint, tags array<string>")
+    model = fit_embedding(latest)
+    assert model is None and tag_vectors(model).collect() == []
+    assert {r.user_id: r.tag_vector for r in borrower_tag_vectors(model, latest).collect()} == {1: [0.0] * 100, 2: None}
+
+
 def test_unusable_csv_rows_are_quarantined_with_a_reason(spark, scratch):
     head = "user_id,listing_id,auditing_date,due_date,due_amt,repay_date,repay_amt\n"
     rows = ["1,2,2018-01-01,2018-02-01,5,2018-01-30,5", "x,2,2018-01-01,2018-02-01,5,\\N,\\N", "1,,2018-01-01,2018-02-01,5,\\N,\\N", "1,2,2018-01-01,2018-02-01,5,soon,5", "1,2,2018-01-01,2018-02-01,5,\t,\\N"]
