@@ -6,7 +6,8 @@ gets its text and its punctuation per node; both are smoothed along the page,
 multiplied, and the nodes above the page's threshold mark where the article is.
 The smallest element that holds nearly all of their text is the article: its
 blocks are all kept, short ones too, except parts that say they are something
-else, such as a form, an advert or the readers' comments.
+else, such as a form, an advert or the readers' comments. What an element's name
+says does not count where it holds most of the article.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ MARKUP = re.compile(
     r"|<[a-z/!?][^>]*>",
     re.I | re.S,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、！？]")
 
@@ -37,31 +38,51 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 # Elements that end when one of the second kind begins beside them.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-# Elements, and words in a class, id or role, that are never part of an article.
-ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that are never part of an article.
+ASIDE_TAGS = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog"}
+# Words in a class, id or role of elements that are not part of an article unless they hold most of it.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Readers' comments can be longer than the article they are about.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 ARTICLE_TAGS = {"article", "main"}
 # Share of the marked text that the article's element must hold.
 HELD = 0.8
 
 
-def _is_aside(tag: str, attributes: str, path: list[tuple[int, str]]) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and not any(t in ARTICLE_TAGS for _, t in path):
-        return True
-    if tag in ARTICLE_TAGS or tag == "body" or "=" not in attributes:
-        return False
-    named = " ".join("".join(m) for m in NAMES.findall(attributes))
-    return not ASIDE_WORDS.isdisjoint(w.lower() for w in WORDS.findall(named))
+Element = tuple[int, str]
+Block = tuple[tuple[Element, ...], str]
 
 
-def text_blocks(html: str) -> list[tuple[tuple[tuple[int, str], ...], str]]:
-    """The page's non-empty blocks outside asides: (open elements from the root, text)."""
-    blocks, path, parts = [], [], []
+def _aside_words(tag: str, attributes: str, path: list[Element]) -> set[str]:
+    """The words by which an element says that it is not part of an article."""
+    if tag in ARTICLE_TAGS or tag == "body":
+        return set()
+    found = {"form"} if tag == "form" else set()
+    for kind, *value in NAMES.findall(attributes) if "=" in attributes else ():
+        words = {w.lower() for w in WORDS.findall("".join(value))}
+        # The id of a heading, or of a section in an article, is the target of links and tells its subject.
+        if kind.lower() == "id" and (tag in HEADINGS or tag in INLINE or tag == "section" and _in_article(path) and not words <= COMMENT_WORDS):
+            continue
+        found |= words & ASIDE_WORDS
+    return found
+
+
+def _in_article(path: list[Element]) -> bool:
+    return any(tag in ARTICLE_TAGS for _, tag in path)
+
+
+def text_blocks(html: str) -> tuple[list[Block], dict[Element, set[str]]]:
+    """The page's non-empty blocks, (open elements from the root, text), and the elements named like asides.
+
+    What lies in ASIDE_TAGS, or in a part of a line that is named like an aside, is left out.
+    """
+    blocks, path, parts, named = [], [], [], {}
     number, aside, at = 0, None, 0
 
     def close() -> None:
@@ -98,14 +119,18 @@ def text_blocks(html: str) -> list[tuple[tuple[tuple[int, str], ...], str]]:
             if aside is not None and len(path) <= aside:
                 aside = None
         if not m["end"] and not m["attributes"].endswith("/"):
-            if aside is None and _is_aside(tag, m["attributes"], path):
-                aside = len(path)
             number += 1
+            if aside is None:
+                words = _aside_words(tag, m["attributes"], path)
+                if tag in ASIDE_TAGS or words and tag in INLINE or tag == "header" and not _in_article(path):
+                    aside = len(path)
+                elif words:
+                    named[number, tag] = words
             path.append((number, tag))
     if aside is None:
         parts.append(html[at:])
     close()
-    return blocks
+    return blocks, named
 
 
 def _marked(blocks: list, texts: list[str]) -> np.ndarray:
@@ -122,9 +147,45 @@ def _marked(blocks: list, texts: list[str]) -> np.ndarray:
     return scores >= min(scores.std(), scores.max())
 
 
+def _asides(blocks: list[Block], named: dict[Element, set[str]]) -> set[Element]:
+    """Those of the elements named like asides that do not hold most of the article's marked text."""
+    spans: dict[Element, list[int]] = {}
+    for i, (path, _) in enumerate(blocks):
+        for element in path:
+            spans.setdefault(element, [i, i])[1] = i + 1
+    texts = [text for _, text in blocks]
+    size = np.array([len(t) for t in texts])
+    above = lambda element: [e for e in blocks[spans[element][0]][0] if e < element and e in named]
+    # Articles in comments and among related links are more deeply nested in such elements than the page's own.
+    known = [e for e in spans if e[1] == "main"] or [e for e in spans if e[1] == "article"]
+    rank = lambda e: (sum(not COMMENT_WORDS.isdisjoint(named[a]) for a in above(e)), len(above(e)), -size[slice(*spans[e])].sum())
+    inside = slice(*spans[min(known, key=rank)]) if known else slice(None)
+    weight = np.zeros(len(blocks), int)
+    weight[inside] = (size * _marked(blocks, texts))[inside]
+    if not weight.any():
+        weight[inside] = size[inside]
+
+    asides, replies = set(), set()
+    for comments in (True, False):
+        total = np.r_[0, np.cumsum(weight)]
+        for element in sorted(e for e in named if e in spans and comments != COMMENT_WORDS.isdisjoint(named[e])):
+            start, end = spans[element]
+            held = total[end] - total[start]
+            if held < total[-1] if comments else 2 * held <= total[-1]:
+                asides.add(element)
+                if comments:
+                    replies.add(element)
+                    weight[start:end] = 0
+    # Where every part of the article is named so, as in pages made of widgets, the names tell nothing.
+    return asides if any(w and asides.isdisjoint(path) for w, (path, _) in zip(weight, blocks)) else replies
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; empty if there is none."""
-    blocks = text_blocks(html or "")
+    blocks, named = text_blocks(html or "")
+    if named and blocks:
+        asides = _asides(blocks, named)
+        blocks = [(path, text) for path, text in blocks if asides.isdisjoint(path)]
     if not blocks:
         return ""
     texts = [text for _, text in blocks]

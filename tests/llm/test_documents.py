@@ -186,6 +186,25 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+BODY = "".join(f"<p>Sentence {i}, with some words, and more of them.</p>" for i in range(4))
+BODY_TEXT = "\n".join(f"Sentence {i}, with some words, and more of them." for i in range(4))
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div class='content-sidebar-wrap'><article>{BODY}</article><div class=sidebar><p>Beside.</p></div></div>", BODY_TEXT),
+        (f"<div id=page class=has-sidebar><div class=post>{BODY}</div><div class=related><p>Other.</p></div></div>", BODY_TEXT),
+        (f"<body><form action=x><div class=menu>Home</div><div>{BODY}</div></form>", BODY_TEXT),
+        (f"<article><h2 id=related-work>Work</h2>{BODY}<section id=social-history><p>Past.</p></section></article>", f"Work\n{BODY_TEXT}\nPast."),
+        (BODY.replace("<p>", "<div class=widget><p>").replace("</p>", "</p></div>"), BODY_TEXT),
+        (f"<div class=has-sidebar><article><p>Short, but whole.</p></article><div class=comments><article>{BODY}</article></div></div>", "Short, but whole."),
+    ],
+)
+def test_names_do_not_hide_the_article(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
