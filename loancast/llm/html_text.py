@@ -4,8 +4,9 @@ Articles hold much text and punctuation under few tag paths (``body/article/p``)
 menus, lists of links and notices hold little under many. Each root-to-leaf path
 gets its text and its punctuation per node; both are smoothed along the page,
 multiplied, and the nodes above the page's threshold mark where the article is.
-The smallest element that holds nearly all of their text is the article: its
-blocks are all kept, short ones too, except parts that say they are something
+The smallest element that holds nearly all of their text is the article's core: its
+blocks are all kept, short ones too, and so are the marked blocks elsewhere and the
+headings and text beside them, except parts that say they are something
 else, such as a form, an advert or the readers' comments. What an element's name
 says does not count where it holds most of the article.
 """
@@ -51,12 +52,15 @@ ASIDE_WORDS = {
 # Readers' comments can be longer than the article they are about.
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 ARTICLE_TAGS = {"article", "main"}
+# Elements that are part of an article when they stand beside its text.
+TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote", "figure", "table", "ul", "ol", "dl"}
 # Share of the marked text that the article's element must hold.
 HELD = 0.8
 
 
 Element = tuple[int, str]
-Block = tuple[tuple[Element, ...], str]
+# The open elements from the root, the text, and whether most of it is links.
+Block = tuple[tuple[Element, ...], str, bool]
 
 
 def _aside_words(tag: str, attributes: str, path: list[Element]) -> set[str]:
@@ -78,21 +82,25 @@ def _in_article(path: list[Element]) -> bool:
 
 
 def text_blocks(html: str) -> tuple[list[Block], dict[Element, set[str]]]:
-    """The page's non-empty blocks, (open elements from the root, text), and the elements named like asides.
+    """The page's non-empty blocks, and the elements named like asides.
 
     What lies in ASIDE_TAGS, or in a part of a line that is named like an aside, is left out.
     """
     blocks, path, parts, named = [], [], [], {}
-    number, aside, at = 0, None, 0
+    number, aside, at, linked = 0, None, 0, 0
 
     def close() -> None:
+        nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append((tuple(e for e in path if e[1] not in INLINE), text))
+            blocks.append((tuple(e for e in path if e[1] not in INLINE), text, 2 * linked > len(text)))
         parts.clear()
+        linked = 0
 
     for m in MARKUP.finditer(html):
         if aside is None and m.start() > at:
             parts.append(html[at : m.start()])
+            if any(tag == "a" for _, tag in path[-3:]):
+                linked += m.start() - at
         at = m.end()
         tag = (m["tag"] or "").lower()
         if tag == "br":
@@ -135,7 +143,7 @@ def text_blocks(html: str) -> tuple[list[Block], dict[Element, set[str]]]:
 
 def _marked(blocks: list, texts: list[str]) -> np.ndarray:
     """Which blocks lie on tag paths with much text and punctuation per node."""
-    names = ["/".join(tag for _, tag in path) for path, _ in blocks]
+    names = ["/".join(tag for _, tag in path) for path, *_ in blocks]
     _, of = np.unique(names, return_inverse=True)
     nodes = np.bincount(of)
     size = np.array([len(t) for t in texts], float)
@@ -150,10 +158,10 @@ def _marked(blocks: list, texts: list[str]) -> np.ndarray:
 def _asides(blocks: list[Block], named: dict[Element, set[str]]) -> set[Element]:
     """Those of the elements named like asides that do not hold most of the article's marked text."""
     spans: dict[Element, list[int]] = {}
-    for i, (path, _) in enumerate(blocks):
+    for i, (path, *_) in enumerate(blocks):
         for element in path:
             spans.setdefault(element, [i, i])[1] = i + 1
-    texts = [text for _, text in blocks]
+    texts = [text for _, text, _ in blocks]
     size = np.array([len(t) for t in texts])
     above = lambda element: [e for e in blocks[spans[element][0]][0] if e < element and e in named]
     # Articles in comments and among related links are more deeply nested in such elements than the page's own.
@@ -177,7 +185,7 @@ def _asides(blocks: list[Block], named: dict[Element, set[str]]) -> set[Element]
                     replies.add(element)
                     weight[start:end] = 0
     # Where every part of the article is named so, as in pages made of widgets, the names tell nothing.
-    return asides if any(w and asides.isdisjoint(path) for w, (path, _) in zip(weight, blocks)) else replies
+    return asides if any(w and asides.isdisjoint(path) for w, (path, *_) in zip(weight, blocks)) else replies
 
 
 def main_text(html: str | None) -> str:
@@ -185,20 +193,48 @@ def main_text(html: str | None) -> str:
     blocks, named = text_blocks(html or "")
     if named and blocks:
         asides = _asides(blocks, named)
-        blocks = [(path, text) for path, text in blocks if asides.isdisjoint(path)]
+        blocks = [block for block in blocks if asides.isdisjoint(block[0])]
     if not blocks:
         return ""
-    texts = [text for _, text in blocks]
+    texts = [text for _, text, _ in blocks]
     marked = _marked(blocks, texts)
-    held: dict[tuple[int, str], int] = {}
-    for path, text in (blocks[i] for i in np.flatnonzero(marked)):
+    held: dict[Element, int] = {}
+    for path, text, _ in (blocks[i] for i in np.flatnonzero(marked)):
         for element in path:
             held[element] = held.get(element, 0) + len(text)
     total = sum(len(texts[i]) for i in np.flatnonzero(marked))
+    chosen = next((e for e in held if e[1] in ARTICLE_TAGS and held[e] >= HELD * total), None)
+    if chosen is not None:
+        return "\n".join(text for path, text, _ in blocks if chosen in path)
     # Elements are numbered in page order, so the last one that holds enough is the innermost.
-    article = max((e for e, n in held.items() if n >= HELD * total and e[1] not in ("p", "li", "td")), default=None)
-    chosen = next((e for e in held if e[1] in ARTICLE_TAGS and held[e] >= HELD * total), article)
-    return "\n".join(text for path, text in blocks if chosen is None or chosen in path)
+    core = max((e for e, n in held.items() if n >= HELD * total and e[1] not in ("p", "li", "td")), default=None)
+    if core is None:
+        return "\n".join(texts)
+    return "\n".join(texts[i] for i in _with_neighbours(blocks, marked, core))
+
+
+def _with_neighbours(blocks: list[Block], marked: np.ndarray, core: Element) -> list[int]:
+    """The blocks in ``core``, all marked ones, and the headings and text beside them."""
+    inside = [i for i, (path, *_) in enumerate(blocks) if core in path]
+    way = blocks[inside[0]][0]
+    way = way[: way.index(core)]
+    # How many of the elements around the core each block shares with it.
+    shared = [next((k for k, (a, b) in enumerate(zip(way, path)) if a != b), min(len(way), len(path))) for path, *_ in blocks]
+    chosen = set(inside) | set(np.flatnonzero(marked).tolist())
+    branch = [path[k] if k < len(path) else None for k, (path, *_) in zip(shared, blocks)]
+    alive = {branch[i] for i in chosen}
+    beside = [i for i, b in enumerate(branch) if i not in chosen and not blocks[i][2] and (b is None or b in alive or b[1] in TEXT_TAGS)]
+    # Up to the smallest element that holds all marked blocks, and on to the first one around it with text beside it.
+    whole = min(shared[i] for i in chosen)
+    around = whole if whole == len(way) else whole - 1
+    least = max((shared[i] for i in beside if shared[i] <= around), default=whole)
+    chosen.update(i for i in beside if shared[i] >= least)
+    titles = [i for i in beside if any(tag in HEADINGS for _, tag in blocks[i][0])]
+    if titles and not any(tag in HEADINGS for i in chosen for _, tag in blocks[i][0]):
+        # The title stands farther out.
+        nearest = max(shared[i] for i in titles)
+        chosen.update(i for i in titles if shared[i] == nearest)
+    return sorted(chosen)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

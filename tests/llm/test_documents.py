@@ -205,6 +205,22 @@ def test_names_do_not_hide_the_article(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG_TEXT = "A long part, with many words. " * 40
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div class=post><h1>Title</h1><div class=body>{BODY}</div></div>", f"Title\n{BODY_TEXT}"),
+        (f"<ul><li><a href=/>Home</a></ul><div><h1>Title</h1><div><p>Lead.</p><div>{BODY}</div></div></div>", f"Title\nLead.\n{BODY_TEXT}"),
+        *[(f"<div><h1>Title</h1><p>Before it.</p><{tag}>{LONG_TEXT}</{tag}><p>After it.</p></div>", f"Title\nBefore it.\n{LONG_TEXT.strip()}\nAfter it.") for tag in ("div", "pre", "blockquote")],
+        (f"<div><section><h2>One</h2><p>{LONG_TEXT}</p></section><section><h2>Two</h2><p>Short.</p></section></div>", f"One\n{LONG_TEXT.strip()}\nTwo\nShort."),
+    ],
+)
+def test_text_beside_the_longest_part_is_kept(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
