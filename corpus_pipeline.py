@@ -12,8 +12,15 @@ from loancast.llm.scratch import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a recognised language; those without a language get the one found."""
-    found = language.identified(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Documents in a recognised language; those without a language get the one found.
+
+    If no document has a language there is nothing to learn from: all with a
+    letter in their text stay, without a language.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identified(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

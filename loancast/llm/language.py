@@ -93,7 +93,7 @@ class LanguageModel:
         return language, sure
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
@@ -104,7 +104,7 @@ def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel |
     Rows without a language or without a letter in their text are left out;
     None when no row is left.
     """
-    usable = with_small_batches(labelled).where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    usable = with_small_batches(labelled).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().toLocalIterator()}
     if not sizes:
         return None
@@ -155,7 +155,7 @@ def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             parts = [model.predict(np.stack([letter_profile(t) for t in texts.iloc[at : at + ROWS]])) for at in range(0, len(texts), ROWS)]
             yield pd.DataFrame({"lang_pred": np.concatenate([p[0] for p in parts]), "score": np.concatenate([p[1] for p in parts])} if parts else {"lang_pred": [], "score": []})
 
-    letters = _has_letter(F.col("text"))
+    letters = has_letter(F.col("text"))
     return docs.withColumn("_guess", guess("text")).select(
         *docs.columns,
         F.when(letters, F.col("_guess.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),

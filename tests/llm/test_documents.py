@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+import corpus_pipeline
 from loancast.llm import html_text, language, linededup, mixing, pieces, sharding, simhash
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, _note string"
@@ -221,6 +222,13 @@ def test_text_beside_the_longest_part_is_kept(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_documents_stay_when_none_has_a_language(spark):
+    docs = documents(spark, ["some words", None, "", "12 !", "mots"])
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (4, None)]
+    assert kept.columns == docs.columns
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
