@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from loancast.llm import language, linededup, mixing, pieces, queries, simhash
 from loancast.llm.scratch import saved
 
+# From this score on a language found in the text replaces another one given.
+SURE = 0.7
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a recognised language; those without a language get the one found.
+    """Documents in a recognised language; ``lang`` becomes the one found, unless another is given and the finding is unsure.
 
     If no document has a language there is nothing to learn from: all with a
     letter in their text stay, without a language.
@@ -21,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     if model is None:
         return docs.where(language.has_letter(F.col("text")))
     found = language.identified(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.when(F.col("score") >= SURE, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))).select(docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

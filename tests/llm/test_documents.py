@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loancast.llm import html_text, language, linededup, mixing, pieces, sharding, simhash
@@ -229,6 +230,17 @@ def test_documents_stay_when_none_has_a_language(spark):
     assert kept.columns == docs.columns
 
 
+def test_a_wrong_language_is_corrected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
+    # Made-up mistakes: a few texts are given another text's language.
+    one, other = (r.lang for r in docs.groupBy("lang").count().orderBy("lang").limit(2).collect())
+    sure = language.identified(docs, language.train(docs)).where(f"lang = '{one}' and lang_pred = lang and score > 0.75").orderBy("doc_id").limit(3)
+    wrong = [r.doc_id for r in sure.collect()]
+    mislabelled = docs.withColumn("lang", F.when(F.col("doc_id").isin(wrong), other).otherwise(F.col("lang")))
+    found = corpus_pipeline.identify_language(spark, mislabelled, "").where(F.col("doc_id").isin(wrong))
+    assert wrong and {r.lang for r in found.collect()} == {one}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
