@@ -3,7 +3,8 @@
 Random projections cut the space into buckets. For each query the buckets are
 visited in the order of the estimated chance that a neighbour fell into them,
 until the chances add up to the recall asked for; what the tables return
-together is ranked by the exact inner product.
+together is ranked by the exact inner product. A query that meets fewer rows than
+it wants visits all buckets.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def nearest_neighbours(table: DataFrame, every: int = 20, k: int = 20, recall: f
         buckets, of = np.unique(data["bucket"].to_numpy(), return_inverse=True)
         for at in range(0, len(asked) if len(data) else 0, QUERIES):
             some = asked.iloc[at : at + QUERIES]
-            visited = np.stack([np.isin(buckets, wanted) for wanted in some["buckets"]])
+            visited = np.stack([np.full(len(buckets), True) if wanted is None else np.isin(buckets, wanted) for wanted in some["buckets"]])
             rough = stacked(some["vector"]) @ vectors.T
             rough[~visited[:, of] | (some["id"].to_numpy()[:, None] == ids)] = -np.inf
             last = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(some), -np.inf)
@@ -165,6 +166,13 @@ def nearest_neighbours(table: DataFrame, every: int = 20, k: int = 20, recall: f
 
     data = rows.mapInPandas(placed, "id bigint, vector array<double>, bucket bigint, shard bigint")
     asked = saved(queries.repartition("id").mapInPandas(probing, "id bigint, vector array<double>, buckets array<bigint>, shard bigint"), "probes")
-    found = meet(data, asked, ranked, "query_id bigint, vec_id bigint, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    candidates = "query_id bigint, vec_id bigint, score double"
+    found = saved(meet(data, asked, ranked, candidates).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "candidates")
+    # Queries that met too few rows visit every bucket of the first table, which together hold all rows.
+    enough = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= min(k, n - 1))
+    short = saved(queries.join(enough, "id", "left_anti"), "short-queries")
+    if n > 1 and not short.isEmpty():
+        everywhere = short.select("id", "vector", F.lit(None).cast("array<bigint>").alias("buckets"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(hashing.shards - 1).cast("bigint"))).alias("shard"))
+        found = found.join(short, F.col("query_id") == F.col("id"), "left_anti").union(meet(data.where(F.col("shard") < hashing.shards), everywhere, ranked, candidates))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,6 +41,14 @@ def test_neighbours(table):
     assert hits >= 0.9 * 400
 
 
+def test_no_query_gets_fewer_rows_than_there_are(spark):
+    known = np.random.default_rng(2).standard_normal((120, 8))
+    for n, wanted in ((120, 20), (15, 14), (1, 0)):
+        rows = spark.createDataFrame(list(enumerate(known[:n].tolist())), "vec_id bigint, embedding array<double>")
+        found = Counter(r.query_id for r in multiprobe.nearest_neighbours(rows, every=1, k=20, recall=0.3).collect())
+        assert found == (dict.fromkeys(range(n), wanted) if wanted else {})
+
+
 def test_similar_vectors(table):
     known, rows = table
     unit = known / np.linalg.norm(known, axis=1, keepdims=True)
