@@ -53,6 +53,12 @@ class Grid:
         limit = first.min(1) + second.min(1) + self.reach
         return (first[:, :, None] + second[:, None, :] <= limit[:, None, None]).reshape(len(vectors), -1)
 
+    def visits(self, vectors: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each of the ``rows`` of ``vectors`` visits the cell beside it in ``cells``."""
+        first, second = self.distances(vectors)
+        i, j = np.divmod(cells, len(self.words[1]))
+        return first[rows, i] + second[rows, j] <= (first.min(1) + second.min(1) + self.reach)[rows]
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(1, keepdims=True)
@@ -121,7 +127,7 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, recall: float = 0.
                 some = batch.iloc[at : at + 256]
                 row, cell = np.nonzero(grid.visited(stacked(some["vector"])))
                 row, shard = np.unique(np.c_[row, cell % shards], axis=0).T
-                yield some[["id", "vector"]].iloc[row].assign(shard=shard)
+                yield some.iloc[row].assign(shard=shard)
 
     def linked(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         """Per vector its number of links here, and the fewest links that connect what is linked."""
@@ -130,9 +136,11 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, recall: float = 0.
         cells, start = np.unique(data["cell"].to_numpy(), return_index=True)
         end = np.r_[start[1:], len(data)]
         a = b = np.empty(0, np.int64)
-        counts = np.zeros(len(asked), np.int64)
+        counts, returned = np.zeros(len(asked), np.int64), np.zeros(len(data), np.int64)
         own, queries = asked["id"].to_numpy(), stacked(asked["vector"])
         visits = np.concatenate([grid.visited(queries[at : at + 256])[:, cells] for at in range(0, len(queries), 256)]) if len(queries) and len(data) else np.zeros((0, 0), bool)
+        weight = asked["copies"].to_numpy()
+        home = np.concatenate([grid.cells(queries[at : at + 256]) for at in range(0, len(queries), 256)]) if visits.size else np.empty(0, np.int64)
         for c in range(visits.shape[1]):
             who = np.flatnonzero(visits[:, c])
             for at in range(start[c], end[c], 1024):
@@ -140,15 +148,23 @@ def similar_vectors(table: DataFrame, threshold: float = 0.9, recall: float = 0.
                 near = queries[who] @ vectors[at:till].T >= threshold
                 counts[who] += near @ copies[at:till]
                 x, y = np.nonzero(near)
+                # Vectors that do not visit the cell of the one that found them learn of the link here.
+                away = home[who[x]] != cells[c]
+                i, j = who[x[away]], y[away]
+                for k in range(0, len(i), 1024):
+                    met, by = np.unique(j[k : k + 1024], return_inverse=True)
+                    unseen = ~grid.visits(vectors[at + met], by, home[i[k : k + 1024]])
+                    np.add.at(returned, at + j[k : k + 1024][unseen], weight[i[k : k + 1024][unseen]])
                 x, y = own[who[x]], ids[at:till][y]
                 a, b = np.r_[a, x[x != y]], np.r_[b, y[x != y]]
                 if len(a) > LINKS:
                     a, b = spanning_links(a, b)
         a, b = spanning_links(a, b)
-        return pd.DataFrame({"a": np.r_[own, a], "b": np.r_[own, b], "links": np.r_[counts, np.zeros(len(a), np.int64)]})
+        told = np.flatnonzero(returned)
+        return pd.DataFrame({"a": np.r_[own, ids[told], a], "b": np.r_[own, ids[told], b], "links": np.r_[counts, returned[told], np.zeros(len(a), np.int64)]})
 
     data = units.mapInPandas(placed, f"{schema}, cell bigint, shard bigint")
-    asked = units.select("id", "vector").mapInPandas(visiting, "id bigint, vector array<double>, shard bigint")
+    asked = units.mapInPandas(visiting, f"{schema}, shard bigint")
     links = saved(meet(data, asked, linked, "a bigint, b bigint, links bigint").where("a <> b or links > 0"), "vector-links")
     groups = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))

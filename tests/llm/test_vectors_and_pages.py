@@ -63,6 +63,19 @@ def test_similar_vectors(table):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (*wanted, wanted[1] == i)
 
 
+def test_links_found_from_one_side_count_for_both(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    known = random.standard_normal((20, 8)).repeat(15, 0) + 0.3 * random.standard_normal((300, 8))
+    unit = known / np.linalg.norm(known, axis=1, keepdims=True)
+    grid = multiindex.Grid((unit[::20, :4].copy(), unit[5::20, 4:].copy()), 0.02)
+    monkeypatch.setattr(multiindex, "fit_grid", lambda *_: grid)
+    visits, near = grid.visited(unit)[:, grid.cells(unit)], unit @ unit.T >= 0.9
+    assert (near & visits & ~visits.T).any()
+    rows = spark.createDataFrame(list(enumerate(known.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in multiindex.similar_vectors(rows).collect()}
+    assert found == dict(enumerate(((near & (visits | visits.T)).sum(1) - 1).tolist()))
+
+
 def test_empty_vector_tables(spark):
     rows = spark.createDataFrame([], "vec_id bigint, embedding array<double>")
     assert multiprobe.nearest_neighbours(rows).count() == 0
