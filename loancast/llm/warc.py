@@ -129,12 +129,13 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digests = saved(pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("bytes")), "payload-digests")
     first = digests.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    again = digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    again = digests.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
     store, path = _open(folder)
     store.create_dir(path)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = lambda batches: _write(batches, folder, date)
-    return saved(pages.join(saved(again, "revisits"), "page_id", "left").select("page_id", "url", "html", "refers_to").mapInPandas(writer, CAPTURES), "captures")
+    # A page may have several captures, of which only some repeat another page.
+    return saved(pages.withColumn("digest", F.sha1(payload)).join(saved(again, "revisits"), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to").mapInPandas(writer, CAPTURES), "captures")
 
 
 @dataclass(frozen=True)

@@ -113,6 +113,14 @@ def test_pages_come_back_from_the_archive(spark):
     assert warc.archived(rows.limit(0)).count() == 0
 
 
+def test_every_version_of_a_page_is_archived(spark):
+    pages = [(1, "http://a.example/", "<p>old</p>"), (2, "http://b.example/", "<p>old</p>"), (2, "http://b.example/", "<p>new</p>")]
+    folder = workspace.run_dir(spark, "test-versions")
+    captures = warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), folder)
+    found = {(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_records(captures, folder).collect()}
+    assert found == {(1, None, b"<p>old</p>"), (2, 1, None), (2, None, b"<p>new</p>")}
+
+
 def test_a_capture_is_found_by_its_url(spark):
     rows = spark.createDataFrame(PAGES, "page_id bigint, url string, html string")
     folder = workspace.run_dir(spark, "test-archive")
