@@ -55,9 +55,13 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every document's SentencePiece ids; the model defaults to the one in the TOKENIZER_DIR folder."""
+    """Every document's SentencePiece ids, and whether they decode to its text again.
+
+    The model defaults to the one in the TOKENIZER_DIR folder.
+    """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return pieces.encoded(read(spark, data_dir, "documents"), model_path).select("doc_id", "piece_ids", "n_pieces")
+    found = pieces.encoded(read(spark, data_dir, "documents"), model_path).withColumnRenamed("text", "given")
+    return pieces.decoded(found, model_path).select("doc_id", "piece_ids", "n_pieces", (F.col("text") == F.col("given")).alias("restored"))
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loancast.llm import html_text, language, linededup, mixing, pieces, sharding, simhash
+from loancast.llm import html_text, language, linededup, mixing, pieces, queries, sharding, simhash
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, _note string"
 LONG = "A line that is long enough to be counted as shared, "
@@ -146,6 +146,14 @@ def test_pieces_equal_the_sentencepiece_library(spark, odd_texts):
         assert r.n_pieces == len(r.piece_ids or [])
     for r in pieces.decoded(found, path).collect():
         assert r.text == (texts[r.doc_id] and texts[r.doc_id].replace("▁", " "))
+    assert pieces.parity(path, [t for t in texts if t is not None]) == []
+
+
+def test_piece_ids_tell_whether_the_text_comes_back(spark, scratch):
+    texts = ["a  b\n", "", None, "the ▁ mark", "日本 🦜"]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.restored for r in queries.piece_ids(spark, scratch).collect()}
+    assert found == {0: True, 1: True, 2: None, 3: False, 4: True}
 
 
 def test_languages_are_told_apart(spark, sf001):
