@@ -139,8 +139,8 @@ def _encoder(path: str, threads: int) -> Encoder:
     return Encoder(path)
 
 
-def _shared(df: DataFrame, path: str) -> str:
-    """Send the model file to the executors; returns its name there."""
+def shared_file(df: DataFrame, path: str) -> str:
+    """Send a tokenizer's file to the executors; returns its name there."""
     sc, name = df.sparkSession.sparkContext, os.path.basename(path)
     if not any(os.path.basename(f) == name for f in sc.listFiles):
         sc.addFile(path)
@@ -154,7 +154,7 @@ def encoded(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     model file goes to the executors with the job. ``threads`` encode the new
     words of a batch in each task.
     """
-    name = _shared(docs, model_path)
+    name = shared_file(docs, model_path)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -172,7 +172,7 @@ def encoded(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
 
 def decoded(pieces: DataFrame, model_path: str) -> DataFrame:
     """``pieces`` with the ``text`` of its ``piece_ids``, in place of any such column; null ids give null."""
-    name = _shared(pieces, model_path)
+    name = shared_file(pieces, model_path)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loancast.llm import html_text, language, linededup, mixing, multiindex, multiprobe, pieces, sharding, simhash, warc
+from loancast.llm import align, collocations, html_text, language, licenses, linededup, mixing, multiindex, multiprobe, pieces, sharding, simhash, warc
 from loancast.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
+# Phrases whose every place is reported, beside the licences found by rules.
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 SHARD_BYTES = 64 << 20
 
 
@@ -79,3 +82,38 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extracted(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences it names and the places of the plainest phrases."""
+    found = licenses.scanned(read(spark, data_dir, "documents").select("doc_id", "text"), LICENSE_PHRASES)
+    places = F.filter("matches", lambda match: match.phrase)
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda match: match.label))), ",")
+    starts = F.transform(places, lambda match: match["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(places).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        "score",
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens by two tokenizers, aligned, and how usual its pairs of overlapping tokens are.
+
+    The tokenizers are those in ``tokenizer_dir``, by default the TOKENIZER_DIR folder.
+    """
+    a_path, b_path = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_MODEL, PIECE_MODEL)]
+    found = align.aligned(read(spark, data_dir, "documents").select("doc_id", "text"), a_path, b_path)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = align.with_link_counts(found.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language of the documents."""
+    return collocations.collocations(read(spark, data_dir, "documents"), most_words=3, least=10, most=2000, held_percent=50)
