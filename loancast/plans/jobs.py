@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loancast.functions.columns import paid_date
-from loancast.operators import asof, vintage
+from loancast.operators import arrears, asof, consistency, returns, tag_risk, vintage
 from loancast.operators import behavior as beh
 from loancast.operators import profiling as profile_reports
 from loancast.operators import listings as lst
@@ -371,3 +371,32 @@ def repay_history_asof(spark, data_dir):
 def vintage_overdue(spark, data_dir):
     """Unpaid instalments and amounts by the month in which the loans were made."""
     return vintage.vintage_overdue(read_table(spark, data_dir, "listing_info"), read_table(spark, data_dir, "user_repay_logs"))
+
+
+def missed_payment_transitions(spark, data_dir):
+    """How many loans move from one number of missed instalments to another, by month."""
+    return arrears.missed_payment_transitions(read_table(spark, data_dir, "user_repay_logs"))
+
+
+def loan_returns(spark, data_dir):
+    """Stated and realised yearly rate by month made and term, over loans that have fully fallen due."""
+    return returns.loan_returns(read_table(spark, data_dir, "listing_info"), read_table(spark, data_dir, "user_repay_logs"))
+
+
+def tag_default_risk(spark, data_dir):
+    """How often loans stay unpaid at first, by the tags that their borrowers had before."""
+    tagged = tag_risk.tags_when_made(read_table(spark, data_dir, "train"), read_table(spark, data_dir, "user_taglist", positions=True))
+    path = workspace.run_dir(spark, "tags-when-made")
+    tagged.write.parquet(path)
+    return tag_risk.tag_default_risk(spark.read.parquet(path))
+
+
+def cross_table_checks(spark, data_dir, failed_dir: str | None = None):
+    """Rows checked and failed by each check between the tables.
+
+    The failing rows are written to ``failed_dir`` with the name of the check, by default a new work folder.
+    """
+    tables = [read_table(spark, data_dir, t) for t in ("train", "test", "listing_info", "user_repay_logs")]
+    checked = consistency.checked_rows(*tables)
+    checked.where("failed").select("check_name", "row", "n").write.parquet(failed_dir or workspace.run_dir(spark, "failed-checks"))
+    return consistency.check_counts(checked)
