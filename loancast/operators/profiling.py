@@ -182,7 +182,8 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
     frames = []
     for t, df in tables.items():
         cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in PREVIEW_COLUMNS]
-        top = df.select(*cols).orderBy(*[F.asc_nulls_last(c) for c in PREVIEW_COLUMNS]).limit(n)
+        # The other columns only settle ties.
+        top = df.select(*cols).orderBy(*[F.asc_nulls_last(c) for c in ("listing_id", *PREVIEW_COLUMNS)]).limit(n)
         frames.append(top.select(F.lit(t).alias("table_name"), *PREVIEW_COLUMNS))
     return _union(frames)
 

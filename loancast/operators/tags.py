@@ -25,19 +25,22 @@ def split_tags(taglist: F.Column) -> F.Column:
     return F.split(taglist, r"\|", -1)
 
 
-def latest_tag_lists(user_taglist: DataFrame) -> DataFrame:
+def latest_tag_lists(user_taglist: DataFrame, with_count: bool = False) -> DataFrame:
     """``user_id, insertdate, tags, taglist_len`` from each borrower's latest snapshot.
 
     Latest is the greatest ``insertdate`` (null counts as latest), ties going to
-    the row stored later.
+    the row stored later. ``with_count`` adds ``user_insertdate_count`` as in
+    ``user_tag_count``, from the same pass.
     """
-    latest = latest_rows(user_taglist.select("user_id", "taglist", "insertdate", POSITION), "user_id", "insertdate")
+    count = [F.count("insertdate").cast("bigint").alias("user_insertdate_count")] if with_count else None
+    latest = latest_rows(user_taglist.select("user_id", "taglist", "insertdate", POSITION), "user_id", "insertdate", extra_aggs=count)
     tags = split_tags(F.col("taglist"))
     return latest.select(
         "user_id",
         "insertdate",
         tags.alias("tags"),
         F.when(F.col("taglist").isNotNull(), F.size(tags)).cast("int").alias("taglist_len"),
+        *(["user_insertdate_count"] if with_count else []),
     )
 
 
@@ -117,28 +120,22 @@ def tag_vectors(model: Word2VecModel | None) -> DataFrame:
     return model.getVectors().select(F.col("word").alias("tag"), vector_to_array("vector").alias("vector"))
 
 
-def borrower_tag_vectors(model: Word2VecModel | None, latest: DataFrame) -> DataFrame:
-    """Mean tag vector of each borrower's latest list (null when the list is null).
+def with_tag_vectors(model: Word2VecModel | None, latest: DataFrame) -> DataFrame:
+    """``latest`` with ``tag_vector``: the mean vector of each borrower's latest list (null when the list is null).
 
     Tags outside the vocabulary count as zero, so without a model every vector is zero.
     """
     if model is None:
-        zero = F.array_repeat(F.lit(0.0), EmbeddingSettings().dimensions)
-        return latest.select("user_id", F.when(F.col("tags").isNotNull(), zero).alias("tag_vector"))
-    scored = model.setInputCol("tags").setOutputCol("tag_vector_ml").transform(sentences(latest))
-    vec = scored.select("user_id", vector_to_array("tag_vector_ml").alias("tag_vector"))
-    return latest.select("user_id").join(vec, "user_id", "left")
+        vector = F.array_repeat(F.lit(0.0), EmbeddingSettings().dimensions)
+        return latest.withColumn("tag_vector", F.when(F.col("tags").isNotNull(), vector))
+    filled = latest.withColumn("listed", F.coalesce("tags", F.array().cast("array<string>")))
+    scored = model.setInputCol("listed").setOutputCol("tag_vector_ml").transform(filled)
+    return scored.select(*latest.columns, F.when(F.col("tags").isNotNull(), vector_to_array("tag_vector_ml")).alias("tag_vector"))
 
 
-def tag_features(user_taglist: DataFrame, model: Word2VecModel | None, latest: DataFrame | None = None) -> DataFrame:
-    """``user_id, user_insertdate_count, taglist_len, tag_vector`` per borrower."""
-    latest = latest if latest is not None else latest_tag_lists(user_taglist)
-    return (
-        user_tag_count(user_taglist)
-        .join(latest.select("user_id", "taglist_len"), "user_id", "left")
-        .join(borrower_tag_vectors(model, latest), "user_id", "left")
-        .select("user_id", "user_insertdate_count", "taglist_len", "tag_vector")
-    )
+def tag_features(model: Word2VecModel | None, latest: DataFrame) -> DataFrame:
+    """``user_id, user_insertdate_count, taglist_len, tag_vector`` per borrower, from ``latest_tag_lists`` with counts."""
+    return with_tag_vectors(model, latest).select("user_id", "user_insertdate_count", "taglist_len", "tag_vector")
 
 
 # DuckDB statement of the vocabulary: tags seen at least five times over the

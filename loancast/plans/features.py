@@ -25,7 +25,8 @@ from loancast.functions.columns import paid_date, repay_label
 from loancast.operators.behavior import USER_BEHAVIOR_FEATURES_SQL, behavior_counts
 from loancast.operators.listings import USER_LISTING_STATS_SQL, listing_attrs, user_listing_stats
 from loancast.operators.profile import LATEST_INSERTDATE_SQL, coded_latest_profile
-from loancast.operators.repay import BY_LISTING, BY_USER, LISTING_REPAY_HISTORY_SQL, USER_REPAY_HISTORY_SQL, repay_history
+from loancast.operators.repay import LISTING_REPAY_HISTORY_SQL, USER_REPAY_HISTORY_SQL
+from loancast.operators.repay_pairs import repay_histories
 from loancast.sources.tables import read_table
 
 LOAN_COLUMNS = ["user_id", "listing_id", "auditing_date", "due_date", "due_amt"]
@@ -94,12 +95,9 @@ def with_behavior(loans: DataFrame, logs: DataFrame, types: list | None = None)
     return loans.join(behavior_counts(logs, types), "user_id", "left")
 
 
-def with_user_repay(loans: DataFrame, logs: DataFrame) -> DataFrame:
-    return loans.join(repay_history(logs, BY_USER), "user_id", "left")
-
-
-def with_listing_repay(loans: DataFrame, logs: DataFrame) -> DataFrame:
-    return loans.join(repay_history(logs, BY_LISTING), "listing_id", "left")
+def with_repay_histories(loans: DataFrame, logs: DataFrame) -> DataFrame:
+    by_user, by_listing = repay_histories(logs)
+    return loans.join(by_listing, "listing_id", "left").join(by_user, "user_id", "left")
 
 
 def with_snapshot_age(loans: DataFrame) -> DataFrame:
@@ -130,13 +128,14 @@ class SideTables:
 
     @classmethod
     def build(cls, tables: LoanTables, behavior_codes: list | None = None) -> "SideTables":
+        user_repay, listing_repay = repay_histories(tables.user_repay_logs)
         return cls(
             listing_attrs=listing_attrs(tables.listing_info),
             user_listing_stats=user_listing_stats(tables.listing_info),
             profile=coded_latest_profile(tables.user_info),
             behavior=behavior_counts(tables.user_behavior_logs, behavior_codes),
-            user_repay=repay_history(tables.user_repay_logs, BY_USER),
-            listing_repay=repay_history(tables.user_repay_logs, BY_LISTING),
+            user_repay=user_repay,
+            listing_repay=listing_repay,
         )
 
     def attach(self, loans: DataFrame) -> DataFrame:

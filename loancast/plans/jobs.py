@@ -123,7 +123,7 @@ def repay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrower and loan repayment history on every train and test loan."""
     logs = read_table(spark, data_dir, "user_repay_logs")
     loans = _loans(spark, data_dir).select("split", "user_id", "listing_id")
-    out = feat.with_user_repay(feat.with_listing_repay(loans, logs), logs)
+    out = feat.with_repay_histories(loans, logs)
     return out.select("split", "user_id", "listing_id", *USER_REPAY_COLUMNS, *LISTING_REPAY_COLUMNS)
 
 
@@ -386,9 +386,7 @@ def loan_returns(spark, data_dir):
 def tag_default_risk(spark, data_dir):
     """How often loans stay unpaid at first, by the tags that their borrowers had before."""
     tagged = tag_risk.tags_when_made(read_table(spark, data_dir, "train"), read_table(spark, data_dir, "user_taglist", positions=True))
-    path = workspace.run_dir(spark, "tags-when-made")
-    tagged.write.parquet(path)
-    return tag_risk.tag_default_risk(spark.read.parquet(path))
+    return tag_risk.tag_default_risk(workspace.saved(tagged, "tags-when-made"))
 
 
 def cross_table_checks(spark, data_dir, failed_dir: str | None = None):

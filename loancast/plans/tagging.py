@@ -81,8 +81,8 @@ def tag_features(spark, data_dir, output_dir: str | None = None):
     ut = _taglist(spark, data_dir)
     # One row per borrower, used by the fit and by the features: computed once.
     workspace.checkpoint_root(spark)
-    latest = tg.latest_tag_lists(ut).checkpoint(eager=True)
+    latest = tg.latest_tag_lists(ut, with_count=True).checkpoint(eager=True)
     model = saved_embedding(spark, data_dir, latest=latest)
     out = output_dir or workspace.run_dir(spark, "tag_features")
     tg.tag_vectors(model).write.mode("overwrite").parquet(f"{out}/tag_embeddings")
-    return tg.tag_features(ut, model, latest)
+    return tg.tag_features(model, latest)

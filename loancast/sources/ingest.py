@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loancast.functions.columns import paid_date, parse_amount
+from loancast.functions.columns import paid_date
 from loancast.sources.tables import SCHEMAS, MissingColumnError, conform, read_raw
 
 LOAN_TABLES = ["train", "test", "listing_info", "user_info", "user_behavior_logs", "user_repay_logs", "user_taglist"]
@@ -36,7 +36,7 @@ def quarantine_reason(df: DataFrame, name: str) -> Column:
     if name == "train":
         rd, ra = F.col("repay_date").cast("string"), F.col("repay_amt").cast("string")
         checks.append((~_missing_text(rd) & paid_date(rd).isNull(), "repay_date unparsable"))
-        checks.append((~_missing_text(ra) & parse_amount(ra).isNull(), "repay_amt unparsable"))
+        checks.append((~_missing_text(ra) & F.trim(ra).try_cast("double").isNull(), "repay_amt unparsable"))
     reason = F.lit(None).cast("string")
     for cond, text in reversed(checks):
         reason = F.when(cond, F.lit(text)).otherwise(reason)

@@ -20,23 +20,25 @@ import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loancast.sources import workspace
 
 
-def file_entries(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, size, modification time) of every file under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return [(path, -1, -1)]
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        s = it.next()
-        out.append((str(s.getPath()), int(s.getLen()), int(s.getModificationTime())))
-    return sorted(out)
+def file_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and modification time of every file under ``path``, listed by Spark; no file is read."""
+    if not workspace.exists(spark, path):
+        return spark.createDataFrame([], "path string, length bigint, modificationTime timestamp")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length", "modificationTime")
+
+
+def files_digest(spark: SparkSession, path: str) -> list[int]:
+    """Number of files under ``path``, and two sums over hashes of their names, lengths and times.
+
+    The driver sees these three numbers, however many files there are.
+    """
+    digest = lambda seed: F.coalesce(F.sum(F.xxhash64(F.lit(seed), "path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")), F.lit(0)).cast("string")
+    return list(file_entries(spark, path).agg(F.count("*"), digest(1), digest(2)).first())
 
 
 @functools.lru_cache(maxsize=1)
@@ -52,7 +54,7 @@ def code_digest() -> str:
 
 def fingerprint(spark: SparkSession, inputs: list[str], options: dict | None = None) -> str:
     """Key of a stage: its input files, its options and the code that builds it."""
-    entries = [file_entries(spark, p) for p in inputs]
+    entries = [files_digest(spark, p) for p in inputs]
     blob = json.dumps([entries, options or {}, code_digest()], sort_keys=True, default=str)
     return hashlib.sha256(blob.encode("utf-8")).hexdigest()[:16]
 

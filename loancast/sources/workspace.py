@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,13 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/loancast/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new work folder and read back: nothing upstream runs again."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

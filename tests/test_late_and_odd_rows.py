@@ -7,7 +7,7 @@ import pytest
 
 from loancast.operators import profiling
 from loancast.operators.asof import REPAY_HISTORY_ASOF_SQL, repay_history_asof
-from loancast.operators.tags import EmbeddingSettings, borrower_tag_vectors, fit_embedding, tag_vectors
+from loancast.operators.tags import EmbeddingSettings, fit_embedding, tag_vectors, with_tag_vectors
 from loancast.operators.vintage import VINTAGE_OVERDUE_SQL
 from loancast.plans import jobs
 from loancast.sources import ingest
@@ -101,7 +101,7 @@ def test_rare_tags_give_no_vocabulary_and_zero_vectors(spark):
     latest = spark.createDataFrame([(1, ["a", "b"]), (2, None)], "user_id bigint, tags array<string>")
     model = fit_embedding(latest)
     assert model is None and tag_vectors(model).collect() == []
-    assert {r.user_id: r.tag_vector for r in borrower_tag_vectors(model, latest).collect()} == {1: [0.0] * 100, 2: None}
+    assert {r.user_id: r.tag_vector for r in with_tag_vectors(model, latest).collect()} == {1: [0.0] * 100, 2: None}
 
 
 def test_unusable_csv_rows_are_quarantined_with_a_reason(spark, scratch):
