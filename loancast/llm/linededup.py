@@ -2,22 +2,24 @@
 
 ``LineStore`` keeps an exact table of line references (which document holds
 which line) as a log of insertions and deletions, so documents can be added and
-taken back. Beside it lie cuckoo filters, one per shard of the line keys, that
-hold the lines to drop. They are a few bytes a line and support deletion too, so
-a change only touches the shards of lines that crossed the threshold. Documents
-are screened against the filters first; the exact table confirms what they let
-through, so a filter's false alarms never drop a line.
+taken back. Lines belong to shards, whose number grows with the corpus. A change
+counts only the shards of its own lines anew, and updates their cuckoo filters,
+which hold the lines to drop in a few bytes each. Documents are screened against
+the filters first; the exact table confirms what they let through, so a filter's
+false alarms never drop a line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from math import ceil, log2
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs, parquet
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loancast.llm.scratch import with_small_batches
@@ -26,9 +28,9 @@ from loancast.sources import workspace
 SLOTS = 4
 LOAD = 0.9
 MAX_KICKS = 500
-# Filters are sent to every task up to this total; beyond it, the exact table is
-# joined without them.
-FILTER_BROADCAST_BYTES = 64 << 20
+# Line references of a shard, about, and the filters that a task keeps at hand.
+SHARD_LINES = 1 << 18
+FILTERS = 16
 KEY = ["high", "low"]
 LINE = "high bigint, low bigint"
 
@@ -103,15 +105,21 @@ def _references(batches: Iterator[pd.DataFrame], min_chars: int) -> Iterator[pd.
         yield pd.DataFrame({"high": keys[:, 0], "low": keys[:, 1], "doc_id": np.repeat(docs["doc_id"].to_numpy(), [len(k) for k in held])})
 
 
-def _screened(batches: Iterator[pd.DataFrame], filters: dict[int, CuckooFilter], shards: int) -> Iterator[pd.DataFrame]:
+@lru_cache(maxsize=FILTERS)
+def _filter(folder: str, shard: int) -> CuckooFilter:
+    store, path = fs.FileSystem.from_uri(folder)
+    (tags,) = parquet.read_table(f"{path}/shard={shard}", filesystem=store, columns=["tags"], partitioning=None).column("tags").to_pylist()
+    return CuckooFilter(tags=tags)
+
+
+def _screened(batches: Iterator[pd.DataFrame], folders: dict[int, str]) -> Iterator[pd.DataFrame]:
+    """The rows that their shard's filter lets through; rows arrive by shard, so a task reads few filters."""
     for rows in batches:
-        high, low = rows["high"].to_numpy(), rows["low"].to_numpy()
-        shard = (high >> 16) % shards
+        high, low, shard = rows["high"].to_numpy(), rows["low"].to_numpy(), rows["shard"].to_numpy()
         keep = np.zeros(len(rows), bool)
-        for s in np.unique(shard):
-            if s in filters:
-                own = np.flatnonzero(shard == s)
-                keep[own] = filters[s].contains(high[own], low[own])
+        for s in np.unique(shard).tolist():
+            own = np.flatnonzero(shard == s)
+            keep[own] = _filter(folders[s], s).contains(high[own], low[own])
         yield rows[keep]
 
 
@@ -152,10 +160,13 @@ class LineStore:
     writes new files and leaves the old ones as they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_chars: int = 40, min_docs: int = 5, shards: int = 64):
+    def __init__(self, spark: SparkSession, path: str, min_chars: int = 40, min_docs: int = 5, shard_lines: int = SHARD_LINES):
         self.spark, self.path = spark, path
-        self.min_chars, self.min_docs, self.shards = min_chars, min_docs, shards
-        self.changes = 0
+        self.min_chars, self.min_docs, self.shard_lines = min_chars, min_docs, shard_lines
+        self.changes = self.lines = self.shards = 0
+        # The changes that the reference log consists of, and each shard's last one.
+        self.log: list[int] = []
+        self.current: dict[int, int] = {}
 
     def add(self, docs: DataFrame) -> None:
         """Count the lines of ``docs``; rows without a doc_id are not counted, repeated rows count once."""
@@ -164,48 +175,75 @@ class LineStore:
 
     def remove(self, doc_ids: DataFrame) -> None:
         """Take back every line of the documents in ``doc_ids``."""
-        held = self._held().join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-        self._change(held.select(*KEY, "doc_id", F.lit(-1).alias("change")))
-
-    def _held(self) -> DataFrame:
-        """(high, low, doc_id) of each line reference still counted."""
-        log = self.spark.read.parquet(*[f"{self.path}/references/{k}" for k in range(self.changes)])
-        if self.changes == 1:
-            return log.select(*KEY, "doc_id").distinct()
+        if self.log:
+            held = self._held(self._references()).join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
+            self._change(held.select(*KEY, "doc_id", F.lit(-1).alias("change")))
+
+    def _shard(self) -> Column:
+        return F.pmod(F.shiftright("high", 16), F.lit(self.shards)).cast("bigint").alias("shard")
+
+    def _references(self, shards: list[int] | None = None) -> DataFrame:
+        log = self.spark.read.schema(f"shard bigint, {LINE}, doc_id bigint, change int, at int").parquet(*[f"{self.path}/references/{k}" for k in self.log])
+        return log if shards is None else log.where(F.col("shard").isin(shards))
+
+    def _held(self, log: DataFrame) -> DataFrame:
+        """(shard, high, low, doc_id) of each line reference still counted."""
+        if len(self.log) == 1:
+            return log.select("shard", *KEY, "doc_id").distinct()
         last = F.max(F.struct("at", "change"))["change"]
-        return log.groupBy(*KEY, "doc_id").agg(last.alias("change")).where("change > 0").drop("change")
+        return log.groupBy("shard", *KEY, "doc_id").agg(last.alias("change")).where("change > 0").drop("change")
 
     def _change(self, rows: DataFrame) -> None:
+        """Log the changed references, then count and filter the lines of their shards anew."""
         at = self.changes
-        rows.withColumn("at", F.lit(at)).write.parquet(f"{self.path}/references/{at}")
+        rows = workspace.saved(rows, "changed-lines")
+        self.lines += rows.where("change > 0").count()
+        shards = 1 << max(0, ceil(log2(max(1, self.lines) / self.shard_lines)))
+        grown = shards > self.shards
+        if grown:
+            # With more shards every line has a new one, so the log starts anew.
+            if self.log:
+                rows = rows.unionByName(self._held(self._references()).select(*KEY, "doc_id", F.lit(1).alias("change")))
+            self.shards, self.log, self.current = shards, [], {}
+        # Sorted by shard, so that few files hold any one; a line that very many documents hold spreads over several.
+        order = ["shard", *KEY, "doc_id"]
+        placed = rows.select(self._shard(), *KEY, "doc_id", "change", F.lit(at).alias("at"))
+        placed.repartitionByRange(*order).sortWithinPartitions("shard").write.parquet(f"{self.path}/references/{at}")
         self.changes += 1
-        counts = self._held().groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        self.log.append(at)
+        touched = list(range(shards)) if grown else sorted(r["shard"] for r in placed.select("shard").distinct().collect())
+        counts = self._held(self._references(None if grown else touched)).groupBy("shard", *KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
         counts.where(F.col("n_docs") >= self.min_docs).write.parquet(f"{self.path}/frequent/{at}")
-        self._refresh_filters(at)
-
-    def frequent(self, at: int | None = None) -> DataFrame:
-        """(high, low, n_docs, last_doc) of the lines that are now in enough documents."""
-        at = self.changes - 1 if at is None else at
-        schema = f"{LINE}, n_docs bigint, last_doc bigint"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/frequent/{at}") if at >= 0 else self.spark.createDataFrame([], schema)
-
-    def filters(self, at: int | None = None) -> DataFrame:
-        """(shard, tags): the cuckoo filters of the frequent lines."""
-        at = self.changes - 1 if at is None else at
-        schema = "shard bigint, tags binary"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/filters/{at}") if at >= 0 else self.spark.createDataFrame([], schema)
-
-    def _refresh_filters(self, at: int) -> None:
-        shard = F.pmod(F.shiftright("high", 16), F.lit(self.shards)).alias("shard")
-        now = self.frequent(at).select(shard, *KEY)
-        before = self.frequent(at - 1).select(shard, *KEY)
+        before = {shard: self.current[shard] for shard in touched if shard in self.current}
+        self._refresh_filters(at, touched, before)
+        self.current.update(dict.fromkeys(touched, at))
+
+    def _of(self, current: dict[int, int], kind: str, schema: str) -> DataFrame:
+        """Rows of the given shards, each from the change that last touched it."""
+        table = self.spark.createDataFrame([], schema)
+        for at in sorted(set(current.values())):
+            shards = [shard for shard, last in current.items() if last == at]
+            table = table.union(self.spark.read.schema(schema).parquet(f"{self.path}/{kind}/{at}").where(F.col("shard").isin(shards)).select(table.columns))
+        return table
+
+    def frequent(self, current: dict[int, int] | None = None) -> DataFrame:
+        """(shard, high, low, n_docs, last_doc) of the lines that are now in enough documents."""
+        return self._of(self.current if current is None else current, "frequent", f"shard bigint, {LINE}, n_docs bigint, last_doc bigint")
+
+    def _refresh_filters(self, at: int, touched: list[int], earlier: dict[int, int]) -> None:
+        now = self.frequent(dict.fromkeys(touched, at)).select("shard", *KEY)
+        before = self.frequent(earlier).select("shard", *KEY)
         change = now.join(before, ["shard", *KEY], "left_anti").withColumn("frequent", F.lit(True))
         change = change.union(before.join(now, ["shard", *KEY], "left_anti").withColumn("frequent", F.lit(False)))
-        old = self.filters(at - 1)
+        old = self._of(earlier, "filters", "tags binary, shard bigint")
+        # Every touched shard has a filter, if an empty one.
+        nothing = {"high": F.lit(0).cast("bigint"), "low": F.lit(0).cast("bigint"), "frequent": F.lit(True)}
+        no_tags = F.lit(None).cast("binary")
         rows = (
-            now.withColumns({"kind": F.lit("now"), "frequent": F.lit(True), "tags": F.lit(None).cast("binary")})
-            .unionByName(change.withColumns({"kind": F.lit("change"), "tags": F.lit(None).cast("binary")}))
-            .unionByName(old.withColumns({"kind": F.lit("old"), "high": F.lit(0).cast("bigint"), "low": F.lit(0).cast("bigint"), "frequent": F.lit(True)}))
+            now.withColumns({"kind": F.lit("now"), "frequent": F.lit(True), "tags": no_tags})
+            .unionByName(change.withColumns({"kind": F.lit("change"), "tags": no_tags}))
+            .unionByName(old.withColumns({"kind": F.lit("old"), **nothing}))
+            .unionByName(self.spark.createDataFrame([(shard,) for shard in touched], "shard bigint").withColumns({"kind": F.lit("touched"), "tags": no_tags, **nothing}))
         )
 
         def refreshed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -213,17 +251,17 @@ class LineStore:
             none = rows.iloc[:0]
             return _changed_filter(key, *[of.get(k, none) for k in ("old", "now", "change")])
 
-        rows.groupBy("shard").applyInPandas(refreshed, "shard bigint, tags binary").write.parquet(f"{self.path}/filters/{at}")
+        rows.groupBy("shard").applyInPandas(refreshed, "shard bigint, tags binary").write.partitionBy("shard").parquet(f"{self.path}/filters/{at}")
 
     def drops(self) -> DataFrame:
         """(doc_id, lines): the keys of the lines that each counted document loses."""
-        held, frequent = self._held(), self.frequent()
-        size = self.filters().agg(F.sum(F.length("tags"))).first()[0] or 0
-        if size <= FILTER_BROADCAST_BYTES:
-            filters = {row["shard"]: CuckooFilter(tags=bytes(row["tags"])) for row in self.filters().toLocalIterator()}
-            held = held.mapInPandas(partial(_screened, filters=filters, shards=self.shards), f"{LINE}, doc_id bigint")
+        if not self.log:
+            return self.spark.createDataFrame([], "doc_id bigint, lines array<binary>")
+        folders = {shard: f"{self.path}/filters/{at}" for shard, at in self.current.items()}
+        log = self._references()
+        held = self._held(log.mapInPandas(partial(_screened, folders=folders), log.schema))
         line = F.unhex(F.concat(F.lpad(F.hex("high"), 16, "0"), F.lpad(F.hex("low"), 16, "0")))
-        return held.join(frequent, KEY).where("doc_id <> last_doc").groupBy("doc_id").agg(F.collect_set(line).alias("lines"))
+        return held.join(self.frequent(), ["shard", *KEY]).where("doc_id <> last_doc").groupBy("doc_id").agg(F.collect_set(line).alias("lines"))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` without their dropped lines, plus n_lines (before) and n_dropped.
@@ -232,19 +270,15 @@ class LineStore:
         null or empty text is one empty line; one that loses every line is left
         with an empty text. Documents never added lose nothing.
         """
-        taken = {"_doc_id", "_lines", "_kept"} & set(docs.columns)
-        if taken:
-            raise ValueError(f"reserved column names: {sorted(taken)}")
-
         @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
         def kept(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
             return _kept_lines(texts, drops, min_chars)
 
         min_chars = self.min_chars
-        drops = self.drops().toDF("_doc_id", "_lines")
-        out = with_small_batches(docs).join(drops, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("_kept", kept("text", "_lines"))
-        columns = [F.col("_kept.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
-        return out.select(*columns, "_kept.n_lines", "_kept.n_dropped")
+        whole = with_small_batches(docs).select(F.col("doc_id").alias("id"), F.struct("*").alias("doc"))
+        found = whole.join(self.drops().toDF("id", "lines"), "id", "left").select("doc", F.inline(F.array(kept("doc.text", "lines"))))
+        columns = [F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+        return found.select(*columns, "n_lines", "n_dropped")
 
 
 def without_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
