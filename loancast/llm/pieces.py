@@ -8,6 +8,7 @@ the SentencePiece library itself.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -15,7 +16,6 @@ from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -28,10 +28,10 @@ from loancast.llm.scratch import with_small_batches
 MARK = "▁"
 WORD = f"{MARK}*[^{MARK}]+|{MARK}+"
 UNIGRAM, BPE = 1, 2
-NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 # Distinct words whose ids a task remembers before it starts anew, and the
 # characters of text it looks through for new ones at a time.
-WORDS = 1 << 17
+WORDS = 1 << 18
 CHUNK_CHARS = 1 << 20
 
 
@@ -88,11 +88,22 @@ def parity(path: str, texts: list[str]) -> list[int]:
     return [i for i, (a, b) in enumerate(zip(encoder.encode(texts), wanted)) if a.tolist() != b or encoder.decode(b) != theirs.decode(b)]
 
 
+def piece_bytes(proto: sentencepiece_model_pb2.ModelProto) -> list[bytes]:
+    """What each id stands for in a text."""
+    special = {UNKNOWN: lambda piece: proto.trainer_spec.unk_surface.encode(), CONTROL: lambda piece: b"", BYTE: lambda piece: bytes([int(piece[3:-1], 16)])}
+    return [special.get(p.type, lambda piece: piece.replace(MARK, " ").encode())(p.piece) for p in proto.pieces]
+
+
+codecs.register_error("replace-each-byte", lambda error: ("\ufffd", error.start + 1))
+
+
 class Encoder:
     """Encodes texts with each distinct word encoded once, and decodes ids."""
 
     def __init__(self, path: str):
-        spec, self.tokenizer = read_model(path).normalizer_spec, load(path)
+        proto, self.tokenizer = read_model(path), load(path)
+        spec, self.bytes = proto.normalizer_spec, piece_bytes(proto)
+        self.marked = {i for i, p in enumerate(proto.pieces) if spec.add_dummy_prefix and p.type in (NORMAL, USER_DEFINED) and p.piece.startswith(MARK)}
         self.normal: Callable[[str], str] = self.tokenizer.normalizer.normalize_str
         if spec.add_dummy_prefix and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces:
             self.normal = lambda text: text and MARK + text.replace(" ", MARK)
@@ -128,7 +139,11 @@ class Encoder:
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        """The text of ``ids``, with U+FFFD for each byte that is no UTF-8."""
+        text = b"".join(map(self.bytes.__getitem__, ids))
+        # Only a piece's own marker is the space put before the text.
+        added = next((i in self.marked for i in ids if self.bytes[i]), False)
+        return text[added:].decode(errors="replace-each-byte")
 
 
 @lru_cache(maxsize=2)
@@ -174,9 +189,10 @@ def decoded(pieces: DataFrame, model_path: str) -> DataFrame:
     """``pieces`` with the ``text`` of its ``piece_ids``, in place of any such column; null ids give null."""
     name = shared_file(pieces, model_path)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([None if i is None else _encoder(SparkFiles.get(name), 1).decode(i.tolist()) for i in ids], dtype=object)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(SparkFiles.get(name), 1)
+        for batch in batches:
+            yield pa.array([None if ids.as_py() is None else encoder.decode(ids.values.to_numpy().tolist()) for ids in batch], pa.string())
 
     return pieces.withColumn("text", decode("piece_ids"))
