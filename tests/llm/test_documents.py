@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-import sentencepiece
+import sentencepiece.sentencepiece_model_pb2
 import xxhash
 from pyspark.sql import functions as F
 
@@ -68,9 +68,10 @@ def shared_lines_slowly(docs):
     return {i: [x for x in (t or "").split("\n") if len(k := key(x)) < 40 or counts[k] < 5 or last[k] == i] for i, t in docs.items()}
 
 
-def test_shared_lines_go_and_come_back(spark, odd_texts, scratch):
+@pytest.mark.parametrize("shard_lines", [1 << 18, 2])
+def test_shared_lines_go_and_come_back(spark, odd_texts, scratch, shard_lines):
     docs = documents(spark, odd_texts)
-    store = linededup.LineStore(spark, scratch)
+    store = linededup.LineStore(spark, scratch, shard_lines=shard_lines)
     store.add(docs)
     texts = dict(enumerate(odd_texts))
 
@@ -87,6 +88,23 @@ def test_shared_lines_go_and_come_back(spark, odd_texts, scratch):
     check(texts)
 
 
+def test_a_change_touches_only_the_shards_of_its_lines(spark, scratch):
+    texts = [f"{LONG}{i % 40}\n{LONG}own {i}" for i in range(400)]
+    store = linededup.LineStore(spark, scratch, shard_lines=50)
+    store.add(documents(spark, texts))
+    before, shards = dict(store.current), store.shards
+    assert shards == 16 and store.frequent().count() == 40
+    store.remove(spark.createDataFrame([(7,)], "doc_id bigint"))
+    changed = {shard for shard in before if store.current[shard] != before[shard]}
+    assert 1 <= len(changed) <= 2
+    for table in ("references", "frequent", "filters"):
+        assert {r.shard for r in spark.read.parquet(f"{scratch}/{table}/1").collect()} <= changed
+    assert {r.n_docs for r in store.frequent().collect()} == {9, 10}
+    # Twice as many lines get more shards, and everything is counted there.
+    store.add(documents(spark, [f"{t}\n{LONG}new" for t in texts * 3]))
+    assert store.shards > shards and store.frequent().agg({"n_docs": "max"}).first()[0] == 1200
+
+
 def test_cuckoo_filter_holds_what_was_put_in_and_forgets_what_was_taken_out():
     import numpy as np
 
@@ -260,3 +278,31 @@ def test_empty_tables(spark):
 def test_kept_text_digest(spark):
     text = linededup.without_shared_lines(documents(spark, [LONG] * 5)).orderBy("doc_id").collect()
     assert [hashlib.sha256(r.text.encode()).hexdigest()[:4] for r in text] == ["e3b0"] * 4 + [hashlib.sha256(LONG.encode()).hexdigest()[:4]]
+
+
+def test_extra_columns_pass_through(spark, odd_texts):
+    # Made-up columns with names that an operator might use itself.
+    names = ["_guess", "guess", "letters", "_copies", "copies", "_copy", "rate", "col", "_shard", "pieces", "prefix", "hash", "_kept", "lines", "id", "doc", "given", "row"]
+    docs = documents(spark, odd_texts).withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language.train(docs.withColumn("lang", F.lit("en")))
+    for found in (language.identified(docs, model), mixing.mixed(docs), sharding.sharded(docs, 1000), linededup.without_shared_lines(docs), pieces.encoded(docs, path), simhash.one_per_group(docs)):
+        rows = found.select("doc_id", *names).collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
+def test_pieces_of_small_models_equal_the_library(tmp_path):
+    texts = ["banana bananas", "", "a xyz b", " é ban日本an", "xx", "  a  b ", "zé z z", "qanan"]
+    for kind in (pieces.UNIGRAM, pieces.BPE):
+        for fallback in (False, True):
+            # A made-up vocabulary; nothing is trained.
+            proto = sentencepiece.sentencepiece_model_pb2.ModelProto()
+            special = [("<unk>", pieces.UNKNOWN), ("<s>", pieces.CONTROL), ("</s>", pieces.CONTROL), *[(f"<0x{b:02X}>", pieces.BYTE) for b in range(256 * fallback)]]
+            words = ["▁a", "an", "ban", "▁ban", "ana", "▁", "a", "b", "n", "s", "as", "é"]
+            for piece, score, of in [*((p, 0, t) for p, t in special), *((p, -1 - 0.7 * i, pieces.NORMAL) for i, p in enumerate(words))]:
+                proto.pieces.add(piece=piece, score=score, type=of)
+            proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback, proto.trainer_spec.unk_surface = kind, fallback, " ⁇ "
+            proto.normalizer_spec.name, proto.normalizer_spec.remove_extra_whitespaces = "identity", False
+            path = tmp_path / f"{kind}-{fallback}.model"
+            path.write_bytes(proto.SerializeToString())
+            assert pieces.parity(str(path), texts) == []
