@@ -62,32 +62,32 @@ def mixing_plan(
     documents are taken once, as they cost nothing.
     """
     sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.nullif("source_size", F.lit(0))).otherwise(F.lit(1.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+    rates = _rates(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     return (
         sized.alias("d")
-        .join(targets.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", rate.alias("rate"))
-        .withColumn("copies", copies)
+        .join(rates.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+        .select("doc_id", "d.source", "size", "source_size", "target", _copies("doc_id", "rate", seed).alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("rate")
     )
 
 
+def _rates(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``source_targets`` with how often each source's documents are taken, saved: joins then know its size."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.nullif("source_size", F.lit(0))).otherwise(F.lit(1.0))
+    return saved(source_targets(sizes, weights, share, most).withColumn("rate", rate), "mix-rates")
+
+
+def _copies(doc_id: str, rate: str, seed: int) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(1 << 53))
+    return F.floor(rate) + (draw < F.col(rate) - F.floor(rate)).cast("bigint")
+
+
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """``docs`` with every document repeated as often as the mix takes it; see ``mixing_plan``."""
-    targets = (
-        mixing_plan(docs, weights, share, most, seed)
-        .groupBy("doc_id", "source")
-        .agg(F.first("copies").alias("_copies"))
-        .withColumnRenamed("source", "_source")
-        .withColumnRenamed("doc_id", "_doc_id")
-    )
-    return (
-        docs.join(targets, docs.doc_id.eqNullSafe(F.col("_doc_id")) & docs.source.eqNullSafe(F.col("_source")))
-        .where("_copies > 0")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-        .select(docs.columns)
-    )
+    """``docs`` with every document repeated as often as the mix takes it; see ``mixing_plan``.
+
+    Documents meet only the rates of their sources, so their texts stay where they are.
+    """
+    rates = _rates(docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size")), weights, share, most)
+    whole = docs.select(F.struct("*").alias("doc"))
+    taken = whole.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).select("doc", _copies("doc.doc_id", "rate", seed).cast("int").alias("copies")).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
