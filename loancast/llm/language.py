@@ -156,8 +156,8 @@ def identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield pd.DataFrame({"lang_pred": np.concatenate([p[0] for p in parts]), "score": np.concatenate([p[1] for p in parts])} if parts else {"lang_pred": [], "score": []})
 
     letters = has_letter(F.col("text"))
-    return docs.withColumn("_guess", guess("text")).select(
-        *docs.columns,
-        F.when(letters, F.col("_guess.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(letters, F.col("_guess.score")).otherwise(0.0).alias("score"),
+    return docs.select(F.struct("*").alias("doc"), letters.alias("letters"), guess("text").alias("guess")).select(
+        "doc.*",
+        F.when(F.col("letters"), F.col("guess.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(F.col("letters"), F.col("guess.score")).otherwise(0.0).alias("score"),
     )
