@@ -49,6 +49,14 @@ ASIDE_WORDS = {
     "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that say nothing in the name of such an element. Inside an article a name counts only if
+# all its words are of these two kinds: "share-buttons" is no text of it, "share-price" may be.
+PLAIN_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "inner", "item", "items", "left", "link", "links", "list", "main", "outer",
+    "page", "panel", "post", "posts", "right", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
+# Whole names of footers that hold none of these words.
+FOOTER_NAMES = {"site-info", "colophon", "copyright"}
 # Readers' comments can be longer than the article they are about.
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 ARTICLE_TAGS = {"article", "main"}
@@ -69,11 +77,16 @@ def _aside_words(tag: str, attributes: str, path: list[Element]) -> set[str]:
         return set()
     found = {"form"} if tag == "form" else set()
     for kind, *value in NAMES.findall(attributes) if "=" in attributes else ():
-        words = {w.lower() for w in WORDS.findall("".join(value))}
+        names = "".join(value)
+        words = {w.lower() for w in WORDS.findall(names)}
         # The id of a heading, or of a section in an article, is the target of links and tells its subject.
         if kind.lower() == "id" and (tag in HEADINGS or tag in INLINE or tag == "section" and _in_article(path) and not words <= COMMENT_WORDS):
             continue
+        if _in_article(path):
+            words = {w for name in names.split() if (of := {w.lower() for w in WORDS.findall(name)}) <= ASIDE_WORDS | PLAIN_WORDS for w in of}
         found |= words & ASIDE_WORDS
+        if not FOOTER_NAMES.isdisjoint(names.lower().split()):
+            found.add("footer")
     return found
 
 
@@ -130,7 +143,9 @@ def text_blocks(html: str) -> tuple[list[Block], dict[Element, set[str]]]:
             number += 1
             if aside is None:
                 words = _aside_words(tag, m["attributes"], path)
-                if tag in ASIDE_TAGS or words and tag in INLINE or tag == "header" and not _in_article(path):
+                if tag == "header" and not _in_article(path):
+                    words = words | {"header"}
+                if tag in ASIDE_TAGS or words and tag in INLINE:
                     aside = len(path)
                 elif words:
                     named[number, tag] = words
@@ -191,11 +206,36 @@ def _asides(blocks: list[Block], named: dict[Element, set[str]]) -> set[Element]
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; empty if there is none."""
     blocks, named = text_blocks(html or "")
+    headers = {element for element, words in named.items() if "header" in words}
+    titles = [block for block in blocks if _is_heading(block) and not headers.isdisjoint(block[0])]
     if named and blocks:
         asides = _asides(blocks, named)
         blocks = [block for block in blocks if asides.isdisjoint(block[0])]
     if not blocks:
         return ""
+    chosen = _chosen(blocks)
+    if not any(map(_is_heading, chosen)):
+        chosen = _titles(titles, headers, chosen) + chosen
+    return "\n".join(text for _, text, _ in chosen)
+
+
+def _is_heading(block: Block) -> bool:
+    return any(tag in HEADINGS for _, tag in block[0])
+
+
+def _titles(titles: list[Block], headers: set[Element], chosen: list[Block]) -> list[Block]:
+    """The headings of the nearest header that stands beside the article in an element smaller than the page."""
+    beside = {}
+    for title in titles:
+        place = next(i for i, element in enumerate(title[0]) if element in headers)
+        around = title[0][place - 1] if place else None
+        if not title[2] and around and around[1] not in ("body", "html") and title not in chosen and all(around in path for path, *_ in chosen):
+            beside.setdefault(around, []).append(title)
+    return beside[max(beside)] if beside else []
+
+
+def _chosen(blocks: list[Block]) -> list[Block]:
+    """The article's blocks, of those that are no asides."""
     texts = [text for _, text, _ in blocks]
     marked = _marked(blocks, texts)
     held: dict[Element, int] = {}
@@ -203,14 +243,17 @@ def main_text(html: str | None) -> str:
         for element in path:
             held[element] = held.get(element, 0) + len(text)
     total = sum(len(texts[i]) for i in np.flatnonzero(marked))
-    chosen = next((e for e in held if e[1] in ARTICLE_TAGS and held[e] >= HELD * total), None)
-    if chosen is not None:
-        return "\n".join(text for path, text, _ in blocks if chosen in path)
     # Elements are numbered in page order, so the last one that holds enough is the innermost.
+    article = max((e for e, n in held.items() if e[1] in ARTICLE_TAGS and n >= HELD * total), default=None)
+    if article is not None:
+        inside = [i for i, (path, *_) in enumerate(blocks) if article in path]
+        if not any(_is_heading(blocks[i]) for i in inside):
+            # The title may stand before the article, in the element around it.
+            around = [e for e in blocks[inside[0]][0] if e < article and e[1] in ARTICLE_TAGS]
+            inside = [i for i in range(inside[0]) if around and around[-1] in blocks[i][0] and not blocks[i][2]] + inside
+        return [blocks[i] for i in inside]
     core = max((e for e, n in held.items() if n >= HELD * total and e[1] not in ("p", "li", "td")), default=None)
-    if core is None:
-        return "\n".join(texts)
-    return "\n".join(texts[i] for i in _with_neighbours(blocks, marked, core))
+    return blocks if core is None else [blocks[i] for i in _with_neighbours(blocks, marked, core)]
 
 
 def _with_neighbours(blocks: list[Block], marked: np.ndarray, core: Element) -> list[int]:
