@@ -226,6 +226,12 @@ BODY_TEXT = "\n".join(f"Sentence {i}, with some words, and more of them." for i
         (f"<body><form action=x><div class=menu>Home</div><div>{BODY}</div></form>", BODY_TEXT),
         (f"<article><h2 id=related-work>Work</h2>{BODY}<section id=social-history><p>Past.</p></section></article>", f"Work\n{BODY_TEXT}\nPast."),
         (BODY.replace("<p>", "<div class=widget><p>").replace("</p>", "</p></div>"), BODY_TEXT),
+        (f"<article><p class=share-price>Shares rose.</p>{BODY}<div class='menu-recipe'>Mix well.</div><div class='share-buttons'>Share this</div></article>", f"Shares rose.\n{BODY_TEXT}\nMix well."),
+        (f"<body><header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header>{BODY}</div></body>", f"Title\n{BODY_TEXT}"),
+        (f"<body><div id=page><header><h1><a href=/>Site</a></h1></header><div class=post><h1>Title</h1>{BODY}</div></div></body>", f"Title\n{BODY_TEXT}"),
+        (f"<main><article><h1>Title</h1>{BODY}</article><h2>Read next</h2><ul><li><a href=/a>Another text</a></ul></main>", f"Title\n{BODY_TEXT}"),
+        (f"<main><h1>Title</h1><article>{BODY}</article><h2>Read next</h2><ul><li><a href=/a>Another text</a></ul></main>", f"Title\n{BODY_TEXT}"),
+        (f"<div class=content>{BODY}</div><div class=site-info>Copyright 2020, all rights reserved.</div>", BODY_TEXT),
         (f"<div class=has-sidebar><article><p>Short, but whole.</p></article><div class=comments><article>{BODY}</article></div></div>", "Short, but whole."),
     ],
 )
