@@ -78,21 +78,28 @@ def sharded(docs: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
     itself. Documents of equal key share a shard; only if they exceed the limit
     together are they dealt over several. Null keys count as equal.
     """
+    return _sharded(docs, limit, key)[0]
+
+
+def _sharded(docs: DataFrame, limit: int, key: str) -> tuple[DataFrame, int]:
+    """``docs`` with ``shard``, and about how many shards there are."""
     hashed, size = F.xxhash64(key), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     parts = directory(saved(docs.select(hashed.alias("hash"), size.alias("bytes")), "shard-keys"), limit)
-    out = docs.drop("shard").withColumns({"_shard": F.lit(None).cast("string"), "_pieces": F.lit(1).cast("bigint")})
-    for k, (bits, table) in enumerate(parts):
-        table = table.toDF(f"_prefix{k}", f"_shard{k}", f"_pieces{k}")
-        out = out.join(table, _prefix(hashed, bits) == F.col(f"_prefix{k}"), "left").withColumns(
-            {"_shard": F.coalesce("_shard", f"_shard{k}"), "_pieces": F.greatest("_pieces", f"_pieces{k}")}
+    out = docs.drop("shard").select(F.struct("*").alias("doc"), hashed.alias("hash"), F.lit(None).cast("string").alias("shard"), F.lit(1).cast("bigint").alias("pieces"))
+    for bits, table in parts:
+        table = table.toDF("prefix", "deeper_shard", "deeper_pieces")
+        out = out.join(table, _prefix(F.col("hash"), bits) == F.col("prefix"), "left").select(
+            "doc", "hash", F.coalesce("shard", "deeper_shard").alias("shard"), F.greatest("pieces", "deeper_pieces").alias("pieces")
         )
-    piece = F.when(F.col("_pieces") > 1, F.concat(F.lit("-"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_pieces"))).otherwise("")
-    columns = [c for c in docs.columns if c != "shard"]
-    return out.select(*columns, F.concat("_shard", piece).alias("shard"))
+    piece = F.when(F.col("pieces") > 1, F.concat(F.lit("-"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), "pieces"))).otherwise("")
+    number = sum(table.groupBy("shard").agg(F.max("pieces").alias("pieces")).where("shard IS NOT NULL").agg(F.coalesce(F.sum("pieces"), F.lit(0))).first()[0] for _, table in parts)
+    return out.select("doc.*", F.concat("shard", piece).alias("shard")), max(1, number)
 
 
 def write_shards(docs: DataFrame, limit: int, path: str | None = None, key: str = "doc_id") -> str:
     """Write ``docs`` as one Parquet folder per shard and return where; see ``sharded``."""
     path = path or workspace.run_dir(docs.sparkSession, "shards")
-    sharded(docs, limit, key).repartition("shard").write.partitionBy("shard").parquet(path)
+    placed, number = _sharded(docs, limit, key)
+    # A task for about every shard, so none holds much more than the limit.
+    placed.repartition(number, "shard").write.partitionBy("shard").parquet(path)
     return path
