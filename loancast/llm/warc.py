@@ -34,6 +34,8 @@ ARCHIVE_BYTES = 256 << 20
 BLOCK_LINES = 1000
 # Neighbouring records are read together up to this many bytes.
 READ_BYTES = 4 << 20
+# Archive bytes that one task reads back, about.
+TASK_BYTES = 8 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = "url_key string, page_id bigint, file string, offset bigint, length bigint"
 RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -251,7 +253,9 @@ def _read(batches: Iterator[pd.DataFrame], folder: str, payloads: bool) -> Itera
 
 def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Read the records of ``captures`` from the archives in ``folder``, by range and in file order."""
-    ordered = captures.repartition("file").sortWithinPartitions("file", "offset")
+    captures = saved(captures, "captures")
+    size = captures.agg(F.sum("length")).first()[0] or 0
+    ordered = captures.repartition(max(1, size // TASK_BYTES), "file").sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(lambda rows: _read(rows, folder, payloads), RECORDS)
 
 
