@@ -25,8 +25,12 @@ TABLES = 4
 BUCKET_ROWS = 48
 # Queries whose true neighbours are looked up to learn how near neighbours are.
 CALIBRATION_QUERIES = 64
+# Queries whose buckets one task looks up.
+PROBED_TOGETHER = 200
 # Queries a task ranks at a time.
 QUERIES = 64
+# Queries whose buckets one task looks up.
+PROBED_TOGETHER = 200
 _erf = np.vectorize(erf, otypes=[float])
 
 
@@ -165,7 +169,7 @@ def nearest_neighbours(table: DataFrame, every: int = 20, k: int = 20, recall: f
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     data = rows.mapInPandas(placed, "id bigint, vector array<double>, bucket bigint, shard bigint")
-    asked = saved(queries.repartition("id").mapInPandas(probing, "id bigint, vector array<double>, buckets array<bigint>, shard bigint"), "probes")
+    asked = saved(queries.repartition(max(1, n // every // PROBED_TOGETHER), "id").mapInPandas(probing, "id bigint, vector array<double>, buckets array<bigint>, shard bigint"), "probes")
     candidates = "query_id bigint, vec_id bigint, score double"
     found = saved(meet(data, asked, ranked, candidates).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "candidates")
     # Queries that met too few rows visit every bucket of the first table, which together hold all rows.
