@@ -63,7 +63,7 @@ def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None)
     The model defaults to the one in the TOKENIZER_DIR folder.
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    found = pieces.encoded(read(spark, data_dir, "documents"), model_path).withColumnRenamed("text", "given")
+    found = pieces.encoded(read(spark, data_dir, "documents").select("doc_id", "text"), model_path).withColumnRenamed("text", "given")
     return pieces.decoded(found, model_path).select("doc_id", "piece_ids", "n_pieces", (F.col("text") == F.col("given")).alias("restored"))
 
 
