@@ -1,23 +1 @@
 """Scalar column expressions shared by the operators."""
-
-from loancast.functions.columns import (
-    OVERDUE_SENTINEL,
-    gap_days,
-    ieee_divide,
-    nan_to_null,
-    overdue_flag,
-    paid_date,
-    parse_amount,
-    repay_label,
-)
-
-__all__ = [
-    "OVERDUE_SENTINEL",
-    "gap_days",
-    "ieee_divide",
-    "nan_to_null",
-    "overdue_flag",
-    "paid_date",
-    "parse_amount",
-    "repay_label",
-]
