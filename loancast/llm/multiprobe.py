@@ -29,8 +29,6 @@ CALIBRATION_QUERIES = 64
 PROBED_TOGETHER = 200
 # Queries a task ranks at a time.
 QUERIES = 64
-# Queries whose buckets one task looks up.
-PROBED_TOGETHER = 200
 _erf = np.vectorize(erf, otypes=[float])
 
 
