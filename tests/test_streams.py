@@ -89,3 +89,12 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert sorted(v for v in placed.values()).count(1) == 1 and len(placed) == 20
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 200 and rows[7] == -1.0 and rows[8] == 8.0
+
+
+def test_a_task_writes_one_bucket(spark, scratch):
+    from loancast.streaming.state import BucketedTable
+
+    table = BucketedTable(spark, os.path.join(scratch, "t"), ["k"], rows_per_bucket=10)
+    table.commit(0, spark.range(200).withColumnRenamed("id", "k"), None)
+    files = [name for _, _, names in os.walk(table.path) for name in names if name.startswith("part-")]
+    assert len(files) == 20 and len({name[:10] for name in files}) == 20  # the name begins with the task's number
