@@ -98,3 +98,15 @@ def test_a_task_writes_one_bucket(spark, scratch):
     table.commit(0, spark.range(200).withColumnRenamed("id", "k"), None)
     files = [name for _, _, names in os.walk(table.path) for name in names if name.startswith("part-")]
     assert len(files) == 20 and len({name[:10] for name in files}) == 20  # the name begins with the task's number
+
+
+def test_first_batch_of_repayments_is_not_joined_to_itself(spark, sf0001, scratch, monkeypatch):
+    from loancast.streaming import repay as stream
+
+    joined = []
+    monkeypatch.setattr(stream, "touched", lambda old, keys_df, keys: joined.append(old) if old is not None else None)
+    job = RepayHistoryStream(spark, f"{sf0001}/user_repay_logs.parquet", os.path.join(scratch, "state"))
+    job.apply_batch(spark.read.parquet(job.source), 0)
+    assert not joined
+    assert_matches_sql(job.users.read(), sf0001, repay.USER_REPAY_HISTORY_SQL)
+    assert_matches_sql(job.listings.read(), sf0001, repay.LISTING_REPAY_HISTORY_SQL)
