@@ -6,7 +6,7 @@ import os
 import pytest
 
 from loancast.operators import profiling
-from loancast.operators.asof import REPAY_HISTORY_ASOF_SQL, repay_history_asof
+from loancast.operators.asof import REPAY_HISTORY_ASOF_SQL, daily_repayments, repay_history_asof
 from loancast.operators.tags import EmbeddingSettings, fit_embedding, tag_vectors, with_tag_vectors
 from loancast.operators.vintage import VINTAGE_OVERDUE_SQL
 from loancast.plans import jobs
@@ -30,6 +30,14 @@ def test_history_asof_and_vintages_match_sql(spark, folder, request):
     assert_matches_sql(jobs.vintage_overdue(spark, data), data, VINTAGE_OVERDUE_SQL)
 
 
+def test_instalment_paid_by_its_due_day_is_one_row(spark):
+    log = [("2018-04-01", "2018-03-30"), ("2018-05-01", "2018-05-12"), ("2018-06-01", None), (None, "2018-06-02")]
+    logs = spark.createDataFrame([(1, None, i, due and DAY(due), 10.0, paid and DAY(paid), 10.0) for i, (due, paid) in enumerate(log)], LOG)
+    found = daily_repayments(logs).selectExpr("cast(date_from_unix_date(day) as string) day", "n", "paid", "gap_sum").collect()
+    wanted = {("2018-04-01", 1, 1, 2), ("2018-05-01", 1, 0, None), ("2018-05-12", 0, 1, -11), ("2018-06-01", 1, 0, None), (None, 1, 0, None), ("2018-06-02", 0, 1, None)}
+    assert len(found) == 6 and set(map(tuple, found)) == wanted
+
+
 def test_later_instalments_and_payments_stay_unknown(spark):
     log = [("2018-04-01", "2018-03-30"), ("2018-05-01", "2018-05-12"), ("2018-06-01", "2018-05-31")]
     logs = spark.createDataFrame([(1, 5, i, DAY(due), 10.0, DAY(paid), 10.0) for i, (due, paid) in enumerate(log)], LOG)
